@@ -138,3 +138,34 @@ def anomaly_events(scored: DataFrame, device: str = "compressor_id") -> DataFram
         dur.cast("double").alias("duration_seconds"),
         "max_score",
     )
+
+
+def event_root_cause(scored: DataFrame, features, device: str = "compressor_id") -> DataFrame:
+    """Per event (as in ``anomaly_events``), the feature with the largest mean
+    error inside it (ties by feature order) and its share of the summed means."""
+    trig = scored.where(F.col("triggered_anomaly")).withColumn("_run", run_start("sequence_index"))
+    ev = trig.groupBy(device, "_run").agg(
+        F.min("sequence_index").alias("first_index"),
+        *[F.avg(F.col(f"error_{f}")).alias(f"_m{i}") for i, f in enumerate(features)],
+    )
+    entries = F.filter(
+        F.array(
+            *[
+                F.struct((-F.col(f"_m{i}")).alias("neg"), F.lit(i).alias("pos"), F.lit(f).alias("name"), F.col(f"_m{i}").alias("m"))
+                for i, f in enumerate(features)
+            ]
+        ),
+        lambda e: e["m"].isNotNull(),
+    )
+    ev = ev.withColumn("_e", F.array_sort(entries))
+    total = F.aggregate(F.col("_e"), F.lit(0.0), lambda acc, e: acc + e["m"])
+    ev = ev.withColumn(
+        "event_number", F.row_number().over(Window.partitionBy(device).orderBy("first_index")).cast("int")
+    )
+    top = F.get(F.col("_e"), 0)
+    return ev.select(
+        device,
+        "event_number",
+        top["name"].alias("top_feature"),
+        F.when(total != 0, top["m"] / total).alias("top_share"),
+    )

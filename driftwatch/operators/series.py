@@ -196,3 +196,40 @@ def validation_split(windows: DataFrame, series: OrderedSeries, train_share: flo
     return out.withColumn(
         "split", F.when(F.col("window_number") < cut, F.lit("train")).otherwise(F.lit("validation"))
     ).drop("windows")
+
+
+def fill_gaps(
+    df: DataFrame, spec: SeriesSpec, order: Sequence[Column], mode: str = "both", features: Sequence[str] | None = None
+) -> DataFrame:
+    """Fill null features along each device's ordered rows.
+
+    ``forward``: a null takes the latest earlier non-null value of the device.
+    ``both``: leading nulls left after that take the device's first non-null
+    value. Rows are chunked by ordinal; each chunk fills locally and takes a
+    carry (the last non-null value of all earlier chunks) from a small
+    per-chunk summary, so no device is filled in a single task.
+    """
+    if mode not in ("forward", "both"):
+        raise ValueError("mode must be 'forward' or 'both'")
+    features = list(features or spec.features)
+    s = order_series(df, spec, order)
+    dev = s.device_col
+    size = max(spec.chunk_rows, 1)
+    rows = s.rows.withColumn(CHUNK, F.floor(F.col(ORD) / F.lit(size)).cast("long"))
+    w_local = Window.partitionBy(dev, CHUNK).orderBy(ORD).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumns({f"_l_{f}": F.last(F.col(f), ignorenulls=True).over(w_local) for f in features})
+    pos = lambda f: F.when(F.col(f).isNotNull(), F.col(ORD))
+    per_chunk = rows.groupBy(dev, CHUNK).agg(*[F.max_by(F.col(f), pos(f)).alias(f"_c_{f}") for f in features])
+    w_prev = Window.partitionBy(dev).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(
+        dev, CHUNK, *[F.last(F.col(f"_c_{f}"), ignorenulls=True).over(w_prev).alias(f"_k_{f}") for f in features]
+    )
+    out = local.join(carry, on=[dev, CHUNK], how="inner")
+    fills = {f: F.coalesce(F.col(f"_l_{f}"), F.col(f"_k_{f}")) for f in features}
+    drop = [f"_l_{f}" for f in features] + [f"_k_{f}" for f in features]
+    if mode == "both":
+        first = rows.groupBy(dev).agg(*[F.min_by(F.col(f), pos(f)).alias(f"_f_{f}") for f in features])
+        out = out.join(first, on=dev, how="inner")
+        fills = {f: F.coalesce(c, F.col(f"_f_{f}")) for f, c in fills.items()}
+        drop += [f"_f_{f}" for f in features]
+    return out.withColumns(fills).drop(*drop, CHUNK, ORD)

@@ -172,3 +172,47 @@ def score_baseline_full(readings: DataFrame, cfg: ScoringConfig = ScoringConfig(
 def score_baseline(readings: DataFrame, cfg: ScoringConfig = ScoringConfig(), global_threshold: bool = False) -> DataFrame:
     """Scored windows of a batch under the stand-in reconstructor."""
     return score_baseline_full(readings, cfg, global_threshold).select(*scored_columns(cfg.spec))
+
+
+def baseline_bundle(readings: DataFrame, cfg: ScoringConfig = ScoringConfig()) -> dict[str, DataFrame]:
+    """The stand-in model bundle: scaler, device codes with thresholds, and the
+    settings that scoring needs."""
+    spec = cfg.spec
+    clean = clean_readings(readings, spec)
+    _, scaler = fitted_scaler(clean, cfg)
+    windows, _ = indexed_baseline_windows(readings, cfg)
+    thresholds = device_thresholds(windows, cfg).select(spec.device, "threshold")
+    codes = prepare.encode_devices(clean, spec.device)
+    devices = codes.join(thresholds, on=spec.device, how="left")
+    spark = readings.sparkSession
+    settings = spark.createDataFrame(
+        [("sequence_length", str(spec.length)), ("consecutive_threshold", str(cfg.k)),
+         ("train_end", cfg.cutoff.isoformat()), ("features", ",".join(spec.features))],
+        "key string, value string",
+    )
+    return {"scaler": scaler, "devices": devices, "settings": settings}
+
+
+def bundle_rows(parts: dict[str, DataFrame], device: str = "compressor_id") -> DataFrame:
+    """Scaler and device parts of a bundle as one long frame."""
+    sc = parts["scaler"].select(
+        F.lit("scaler").alias("part"), F.col("position").cast("int"), F.col("feature").alias("name"),
+        F.col("mean").cast("double"), F.col("scale").cast("double"),
+        F.lit(None).cast("int").alias("code"), F.lit(None).cast("double").alias("threshold"),
+    )
+    dv = parts["devices"].select(
+        F.lit("device").alias("part"), F.lit(None).cast("int").alias("position"), F.col(device).alias("name"),
+        F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("scale"),
+        F.col("code").cast("int"), F.col("threshold").cast("double"),
+    )
+    return sc.unionByName(dv)
+
+
+def baseline_bundle_roundtrip(readings: DataFrame, folder: str, cfg: ScoringConfig = ScoringConfig()) -> DataFrame:
+    """Fit, save each part as a table, reload, and return the reloaded rows."""
+    from driftwatch.sources.sinks import load_bundle, save_bundle
+
+    parts = baseline_bundle(readings, cfg)
+    save_bundle(parts, folder)
+    loaded = load_bundle(readings.sparkSession, folder, list(parts))
+    return bundle_rows(loaded, cfg.spec.device)
