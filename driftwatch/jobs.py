@@ -338,3 +338,147 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_tables(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.baseline_bundle_roundtrip(_readings(spark, folder), run_folder(spark, "bundle"), CFG)
+
+
+# Keyed state ----------------------------------------------------------------
+
+
+def session_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.operators import state
+
+    return state.session_snapshot(read_table(spark, folder, "session_changes"))
+
+
+def session_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.operators import state
+
+    return state.session_expiry(read_table(spark, folder, "session_changes"), datetime(2026, 3, 5, 12, 0))
+
+
+def merge_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged checkpoint records, written as a new snapshot and read back."""
+    from driftwatch.operators import state
+
+    path = run_folder(spark, "records")
+    state.merge_records(read_table(spark, folder, "agent_checkpoints")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def record_history(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.operators import state
+
+    return state.record_history(state.merge_records(read_table(spark, folder, "agent_checkpoints")))
+
+
+def append_record_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """Channel writes appended to the writes table; returns the appended rows."""
+    from driftwatch.operators import state
+
+    path = run_folder(spark, "record-writes")
+    state.record_writes(read_table(spark, folder, "checkpoint_writes")).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+# Signals --------------------------------------------------------------------
+
+
+def resample(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.operators import signals
+
+    return signals.resample(_readings(spark, folder), 60)
+
+
+def signal_features(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.operators import signals
+
+    return signals.signal_features(_readings(spark, folder))
+
+
+def typed_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.operators import signals
+
+    return signals.typed_anomalies(_readings(spark, folder))
+
+
+# Assets and maintenance ----------------------------------------------------------
+
+
+def _assets(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.sources import assets
+
+    return assets.clean_assets(read_table(spark, folder, "asset_readings"))
+
+
+def ingest_asset_readings(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.sources import assets
+
+    root = run_folder(spark, "assets")
+    return assets.ingest_asset_readings(
+        read_table(spark, folder, "asset_readings"), root + "/asset_readings", root + "/asset_rejects", "append"
+    )
+
+
+def query_timeseries(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.sources import assets
+
+    parsed, _ = assets.parse_asset_readings(read_table(spark, folder, "asset_readings"))
+    return assets.query_timeseries(
+        parsed, " AST-HQ-0001 ", datetime(2026, 3, 3), datetime(2026, 3, 3, 23, 59), ["timestamp", "vibration_mm_s"]
+    )
+
+
+def asset_health(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.operators import maintenance
+
+    return maintenance.asset_health(_assets(spark, folder), read_table(spark, folder, "asset_meta"))
+
+
+def remaining_life(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.operators import maintenance
+
+    return maintenance.remaining_life(_assets(spark, folder), read_table(spark, folder, "service_plans"),
+                                      datetime(2026, 3, 9), 7.1)
+
+
+def maintenance_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from datetime import date
+
+    from driftwatch.operators import maintenance
+
+    plans = read_table(spark, folder, "service_plans")
+    life = maintenance.remaining_life(_assets(spark, folder), plans, datetime(2026, 3, 9), 7.1)
+    return maintenance.maintenance_dates(life, plans, date(2026, 3, 9))
+
+
+def inventory_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.operators import maintenance
+
+    return maintenance.inventory_shortfall(read_table(spark, folder, "part_reservations"),
+                                           read_table(spark, folder, "part_stock"))
+
+
+# Text -----------------------------------------------------------------------
+
+
+def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.functions import text
+
+    return text.clean_text(read_table(spark, folder, "assistant_replies"))
+
+
+def trim_to_sentence(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.functions import text
+
+    return text.trim_to_sentence(read_table(spark, folder, "assistant_replies"))
+
+
+def token_budget(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.functions import text
+
+    return text.token_budget(read_table(spark, folder, "assistant_replies"))
+
+
+def keyword_filter(spark: SparkSession, folder: str) -> DataFrame:
+    from driftwatch.functions import text
+
+    return text.keyword_filter(read_table(spark, folder, "assistant_replies"), "vent")
