@@ -27,7 +27,7 @@ def test_trim_to_sentence_example(spark):
 
 
 def test_token_budget_example(spark):
-    rows = [(1, "x" * 10), (2, None), (3, "y" * 26258)]
+    rows = [(1, "x" * 10), (2, None), (3, "y" * 26261)]
     got = {r.reply_id: r for r in text.token_budget(spark.createDataFrame(rows, "reply_id long, text string")).collect()}
     assert got[1].tokens == 2 and got[2].chars == 0
     assert got[3].over_budget is True
