@@ -482,3 +482,16 @@ def keyword_filter(spark: SparkSession, folder: str) -> DataFrame:
     from driftwatch.functions import text
 
     return text.keyword_filter(read_table(spark, folder, "assistant_replies"), "vent")
+
+
+# Incremental and streaming ----------------------------------------------------
+
+
+def incremental_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily increments from 2026-03-02 to 2026-03-09 with a fresh state folder."""
+    from datetime import timedelta
+
+    from driftwatch.plans import increments
+
+    marks = [datetime(2026, 3, 2) + timedelta(days=i) for i in range(8)]
+    return increments.run_incremental(_readings(spark, folder), run_folder(spark, "incremental"), marks, 100, CFG)

@@ -57,12 +57,17 @@ def flag_points(windows: DataFrame, error: str = "reconstruction_error") -> Data
 
 
 def consecutive_count(
-    windows: DataFrame, device: str = "compressor_id", order: str = "window_number", chunk: str = CHUNK
+    windows: DataFrame,
+    device: str = "compressor_id",
+    order: str = "window_number",
+    chunk: str = CHUNK,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """1-based position in the device's current run of points, else 0.
 
     ``windows`` carries a chunk column; runs that cross chunks are continued
-    through the per-chunk carry of the last normal window.
+    through the per-chunk carry of the last normal window. ``initial`` (device,
+    ``last_normal``) continues runs from an earlier increment of the same series.
     """
     normal_pos = F.when(~F.col("is_anomaly_point"), F.col(order))
     w_local = Window.partitionBy(device, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -75,8 +80,12 @@ def consecutive_count(
         ),
     ).drop("_chunk_normal")
     out = local.join(carry, on=[device, chunk], how="inner")
-    count = F.col(order) - F.coalesce(F.col("_last_normal"), F.col("_carry"), F.lit(-1))
-    return out.withColumn("consecutive_count", count.cast("long")).drop("_last_normal", "_carry")
+    fallback = [F.lit(-1)]
+    if initial is not None:
+        out = out.join(initial.select(device, F.col("last_normal").alias("_init")), on=device, how="left")
+        fallback = [F.col("_init"), F.lit(-1)]
+    count = F.col(order) - F.coalesce(F.col("_last_normal"), F.col("_carry"), *fallback)
+    return out.withColumn("consecutive_count", count.cast("long")).drop("_last_normal", "_carry", "_init")
 
 
 def trigger_causal(windows: DataFrame, k: int = 3) -> DataFrame:
