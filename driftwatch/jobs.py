@@ -495,3 +495,21 @@ def incremental_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
     marks = [datetime(2026, 3, 2) + timedelta(days=i) for i in range(8)]
     return increments.run_incremental(_readings(spark, folder), run_folder(spark, "incremental"), marks, 100, CFG)
+
+
+def streaming_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly buckets kept from the readings stream (12 hour watermark)."""
+    from driftwatch.session import ship_package
+    from driftwatch.streaming import jobs as streams
+
+    ship_package(spark)
+    return streams.streaming_resample(spark, f"{folder}/sensor_readings.parquet", run_folder(spark, "stream-resample"))
+
+
+def streaming_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored windows kept from the readings stream with per-device carry state."""
+    from driftwatch.session import ship_package
+    from driftwatch.streaming import jobs as streams
+
+    ship_package(spark)
+    return streams.streaming_scoring(spark, f"{folder}/sensor_readings.parquet", run_folder(spark, "stream-scoring"), CFG)
