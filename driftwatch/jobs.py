@@ -675,3 +675,15 @@ def add_device(spark: SparkSession, folder: str) -> DataFrame:
                                        keep=("sequence_index", "compressor_id"), features=FEATURES)
     return new_codes.join(train.per_device_thresholds(errs), on="compressor_id", how="left").select(
         "compressor_id", "code", "threshold", "windows")
+
+
+# Search -----------------------------------------------------------------------------
+
+
+def hybrid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark passage as a query over the documents, top 10 by fused rank."""
+    from driftwatch.operators import search
+
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    queries = read_table(spark, folder, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return search.hybrid_search(docs, queries, 10)
