@@ -30,7 +30,7 @@ def hashed_vectors(df: DataFrame, key: str, text: str, dim: int = 256) -> DataFr
     toks = df.select(key, F.explode(terms(F.col(text))).alias("t"))
     h = F.xxhash64("t")
     cells = toks.groupBy(key, F.pmod(h, F.lit(dim)).alias("i")).agg(
-        F.sum(F.when(F.pmod(F.shiftRight(h, 20), F.lit(2)) == 0, 1.0).otherwise(-1.0)).alias("v")
+        F.sum(F.when(F.pmod(F.shiftright(h, 20), F.lit(2)) == 0, 1.0).otherwise(-1.0)).alias("v")
     )
     packed = cells.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(F.col("i").cast("int"), "v"))).alias("m"))
     dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))

@@ -8,7 +8,7 @@ ordinals per device -> sliding windows -> reconstruction errors -> thresholds
 The stand-in reconstructor predicts each feature's training mean, which is 0
 after scaling, so the window errors are sliding-frame means of squared scaled
 values and never leave the JVM. A trained network replaces only the error
-step (see ``driftwatch.plans.network``).
+step (see ``driftwatch.model.train``).
 """
 
 from __future__ import annotations

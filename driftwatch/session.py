@@ -34,13 +34,16 @@ def build_session(master: str = "local[*]", app: str = "driftwatch", shuffle_par
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run or a test) a fresh local folder is
-    created and registered, so ``DataFrame.checkpoint`` works the same way.
+    Only a local-mode session (a test or a single-machine run) without the
+    setting gets a fresh folder of its own; on a cluster a machine-local folder
+    would not survive a lost executor, so the setting is required there.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
         conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
         conf = tempfile.mkdtemp(prefix="driftwatch-")
         spark.conf.set("spark.checkpoint.dir", conf)
     spark.sparkContext.setCheckpointDir(conf)
