@@ -336,6 +336,16 @@ def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.export_csv(scored, run_folder(spark, "csv"), reports.device_report(scored))
 
 
+def scoring_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run over the batch: score once, store predictions, top
+    anomalies, feature statistics, per-device and batch summaries and the flat
+    table; returns the stored batch summary."""
+    from driftwatch.plans import scheduled
+
+    return scheduled.store_batch(_scored(spark, folder), run_folder(spark, "scoring-run"), "scheduled",
+                                 datetime(2026, 3, 9), FEATURES, 10, CFG.spec.length)
+
+
 def model_tables(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.baseline_bundle_roundtrip(_readings(spark, folder), run_folder(spark, "bundle"), CFG)
 

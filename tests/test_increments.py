@@ -16,3 +16,24 @@ def test_incremental_equals_batch(spark, small):
 def test_streaming_equals_batch(spark, small):
     got = jobs.streaming_scoring(spark, small).toPandas()
     assert_frames_match(got, _batch(spark, small), ["sequence_index"], rtol=1e-9)
+
+
+def test_scoring_run_stores_every_table_once(spark, small, tmp_path):
+    from datetime import datetime
+
+    from driftwatch.operators import reports
+    from driftwatch.plans import scheduled
+
+    scored = jobs.score_batch_baseline(spark, small)
+    root = str(tmp_path / "results")
+    at = datetime(2026, 3, 9)
+    got = scheduled.store_batch(scored, root, "b1", at, jobs.FEATURES).drop("processed_at").toPandas()
+    assert_frames_match(got, reports.batch_summary(scored, "b1").toPandas())
+    # Re-running the batch replaces its partitions instead of adding rows.
+    scheduled.store_batch(scored, root, "b1", at, jobs.FEATURES)
+    n = scored.count()
+    assert spark.read.parquet(f"{root}/predictions").count() == n
+    assert spark.read.parquet(f"{root}/batch_summary").count() == 1
+    flat = spark.read.parquet(f"{root}/flat_results")
+    assert flat.count() == 2 * n
+    assert sorted(r.id for r in flat.select("id").collect()) == list(range(1, 2 * n + 1))
