@@ -66,7 +66,7 @@ SELECT compressor_id, count(*) AS total_sequences,
   100.0 * count(*) FILTER (WHERE triggered_anomaly) / count(*) AS anomaly_rate,
   avg(reconstruction_error) AS avg_reconstruction_error,
   max(reconstruction_error) AS max_reconstruction_error,
-  arg_min(threshold, sequence_index) AS threshold
+  arg_min_null(threshold, sequence_index) AS threshold
 FROM scored GROUP BY compressor_id
 """
 
@@ -112,10 +112,10 @@ _EVENTS = """
 SELECT compressor_id,
   CAST(row_number() OVER (PARTITION BY compressor_id ORDER BY min(sequence_index)) AS INTEGER) AS event_number,
   min(sequence_index) AS first_index, max(sequence_index) AS last_index,
-  arg_min(start_datetime, sequence_index) AS start_datetime,
-  arg_max(end_datetime, sequence_index) AS end_datetime,
+  arg_min_null(start_datetime, sequence_index) AS start_datetime,
+  arg_max_null(end_datetime, sequence_index) AS end_datetime,
   count(*) AS window_count,
-  CAST(epoch_us(arg_max(end_datetime, sequence_index)) - epoch_us(arg_min(start_datetime, sequence_index)) AS DOUBLE) / 1e6
+  CAST(epoch_us(arg_max_null(end_datetime, sequence_index)) - epoch_us(arg_min_null(start_datetime, sequence_index)) AS DOUBLE) / 1e6
     AS duration_seconds,
   max(anomaly_score) AS max_score
 FROM {source} WHERE {flag}
@@ -210,11 +210,11 @@ KEYWORD_FILTER = "SELECT reply_id FROM assistant_replies WHERE contains(text, 'v
 
 MERGE_RECORDS = """
 SELECT thread_id, checkpoint_ns, checkpoint_id,
-  arg_max(parent_checkpoint_id, put_id) AS parent_checkpoint_id,
-  arg_max(type, put_id) AS type,
-  arg_max(checkpoint_data, put_id) AS checkpoint_data,
-  arg_max(metadata_data, put_id) AS metadata_data,
-  arg_min(created_at, put_id) AS created_at
+  arg_max_null(parent_checkpoint_id, put_id) AS parent_checkpoint_id,
+  arg_max_null(type, put_id) AS type,
+  arg_max_null(checkpoint_data, put_id) AS checkpoint_data,
+  arg_max_null(metadata_data, put_id) AS metadata_data,
+  arg_min_null(created_at, put_id) AS created_at
 FROM agent_checkpoints GROUP BY thread_id, checkpoint_ns, checkpoint_id
 """
 
@@ -222,8 +222,8 @@ SESSION_EXPIRY = """
 WITH seen AS (
   SELECT * FROM session_changes WHERE saved_at IS NULL OR saved_at <= TIMESTAMP '2026-03-05 12:00:00'
 ), last AS (
-  SELECT session_id, arg_max(op, change_id) AS op, arg_max(context, change_id) AS context,
-    arg_max(saved_at, change_id) AS saved_at
+  SELECT session_id, arg_max_null(op, change_id) AS op, arg_max_null(context, change_id) AS context,
+    arg_max_null(saved_at, change_id) AS saved_at
   FROM seen GROUP BY session_id
 )
 SELECT session_id,

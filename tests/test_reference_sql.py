@@ -57,3 +57,43 @@ def test_scoring_on_odd_rows(spark, data_root):
     got = jobs.score_batch_baseline(spark, odd).toPandas()
     exp = con.execute(rs.scored_windows_sql()).df()
     assert_frames_match(got, exp, ["sequence_index"])
+
+
+ODD_CASES = [
+    ("merge_records", rs.MERGE_RECORDS, ["thread_id", "checkpoint_ns", "checkpoint_id"]),
+    ("session_expiry", rs.SESSION_EXPIRY, ["session_id"]),
+    ("inventory_shortfall", rs.INVENTORY_SHORTFALL, ["task_list_id", "part_no"]),
+    ("device_counts", rs.DEVICE_COUNTS, ["compressor_id"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,keys", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_odd_rows_match_sql(spark, data_root, name, sql, keys):
+    """Repeated keys whose latest write holds nulls keep those nulls."""
+    import duckdb
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    con = duckdb.connect()
+    for f in os.listdir(odd):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{os.path.join(odd, f)}'")
+    got = getattr(jobs, name)(spark, odd).toPandas()
+    assert_frames_match(got, con.execute(sql).df(), keys)
+
+
+def test_typed_anomalies_on_constant_and_odd_signals(spark, data_root):
+    """A constant signal has no trend and raises no error; odd rows run through."""
+    from datetime import datetime, timedelta
+
+    from driftwatch.operators import signals
+
+    t0 = datetime(2026, 3, 2)
+    rows = [("CMP-X", t0 + timedelta(minutes=5 * i), 1.0, float(i)) for i in range(400)]
+    df = spark.createDataFrame(rows, "compressor_id string, datetime timestamp_ntz, flat double, rising double")
+    out = signals.typed_anomalies(df, ["flat", "rising"]).collect()
+    trends = {(r.signal, r.type) for r in out if r.type == "trend"}
+    assert trends == {("rising", "trend")}
+    assert not [r for r in out if r.signal == "flat"]
+    jobs.typed_anomalies(spark, os.path.join(data_root, "odd")).collect()
