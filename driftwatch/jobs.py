@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.rows import with_row
 from driftwatch.operators import detect, prepare, reports, series, topk
 from driftwatch.plans import scoring
 from driftwatch.session import read_table, run_folder
@@ -580,7 +581,7 @@ def train_global_model(spark: SparkSession, folder: str) -> DataFrame:
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    return out.crossJoin(F.broadcast(thr))
+    return with_row(out, thr)
 
 
 def reconstruct_global(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.rows import with_row
 from driftwatch.operators.series import CHUNK
 from driftwatch.operators.stats import exact_percentiles
 
@@ -40,7 +41,7 @@ def attach_thresholds(
     and shuffles otherwise. ``fallback`` is one row and always broadcast.
     """
     t = thresholds.select(device, F.col("threshold").alias("_dev_threshold"))
-    out = windows.join(t, on=device, how="left").crossJoin(F.broadcast(fallback.select("fallback")))
+    out = with_row(windows.join(t, on=device, how="left"), fallback.select("fallback"))
     out = out.withColumn("from_device", F.col("_dev_threshold").isNotNull())
     out = out.withColumn("threshold", F.coalesce(F.col("_dev_threshold"), F.col("fallback")))
     return out.drop("_dev_threshold", "fallback")

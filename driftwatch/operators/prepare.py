@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftwatch.functions.rows import with_row
 from driftwatch.spec import SENSOR_FEATURES
 
 
@@ -78,7 +79,7 @@ def column_means(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def impute_with(df: DataFrame, means: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fill nulls from a one-row frame of means (broadcast; one row)."""
-    joined = df.crossJoin(F.broadcast(means))
+    joined = with_row(df, means)
     return joined.withColumns(
         {f: F.coalesce(F.col(f), F.col(f"mean_{f}")) for f in features}
     ).drop(*[f"mean_{f}" for f in features])
@@ -186,8 +187,7 @@ def scaler_row(scaler: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def apply_scaler(df: DataFrame, scaler: DataFrame, features: Sequence[str] = SENSOR_FEATURES) -> DataFrame:
     """``(x - mean) / scale``; a null mean or a null value scales to 0."""
-    wide = F.broadcast(scaler_row(scaler, features))
-    joined = df.crossJoin(wide)
+    joined = with_row(df, scaler_row(scaler, features))
     out = joined.withColumns(
         {
             f: F.coalesce((F.col(f) - F.col(f"mean_{f}")) / F.col(f"scale_{f}"), F.lit(0.0))

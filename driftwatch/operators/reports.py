@@ -14,13 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.rows import with_row
 from driftwatch.operators.stats import exact_percentiles
 
 
 def _left_one_row(left: DataFrame, right: DataFrame) -> DataFrame:
     """Attach a frame of at most one row to a one-row frame, keeping ``left``
     when ``right`` is empty."""
-    return left.join(F.broadcast(right), F.lit(True), "left")
+    return with_row(left, right)
 
 
 def _pct(part: str, whole: str):
@@ -96,7 +97,7 @@ def batch_summary(
         F.countDistinct(device).alias("unique_compressors"),
         F.avg("threshold").alias("threshold"),
     )
-    out = base.crossJoin(thr_json)
+    out = with_row(base, thr_json)
     return out.select(
         F.lit(batch_id).alias("batch_id"),
         "total_sequences",

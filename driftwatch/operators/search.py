@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.rows import with_row
+
 
 def terms(text: Column) -> Column:
     """Lower-cased runs of Unicode letters and digits."""
@@ -48,7 +50,7 @@ def bm25_candidates(
     dl = toks.groupBy(doc_id).agg(F.count(F.lit(1)).alias("dl"))
     corpus = dl.agg(F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"))
     tf = toks.groupBy(doc_id, "term").agg(F.count(F.lit(1)).alias("tf"))
-    df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).crossJoin(F.broadcast(corpus))
+    df_ = with_row(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")), corpus)
     idf = df_.select(
         "term", F.log((F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"), "avgdl"
     ).where(F.col("idf") > 0)

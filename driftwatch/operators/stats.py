@@ -62,7 +62,13 @@ def exact_percentiles(
         ).alias("_b"),
     ).select(*keys, "_n", "_b.*")
 
-    joined = d.join(long, on=keys, how="inner") if keys else d.crossJoin(F.broadcast(long))
+    if keys:
+        joined = d.join(long, on=keys, how="inner")
+    else:
+        # One bracket row per requested percentile: tag each value with every
+        # name and join on it (the bracket table has len(probs) rows).
+        tagged = d.withColumn("name", F.explode(F.array(*[F.lit(nm) for nm in names])))
+        joined = tagged.join(F.broadcast(long), on="name", how="inner")
     below = joined.groupBy(*keys, "name").agg(
         F.sum(F.when(F.col("lo").isNotNull() & (F.col("_v") < F.col("lo")), 1).otherwise(0)).alias("_below")
     )

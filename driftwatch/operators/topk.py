@@ -91,8 +91,8 @@ def top_anomalies_per_device(
 def highest_scores(scored: DataFrame, k: int = 5, device: str = "compressor_id") -> DataFrame:
     """The ``k`` highest scores of a run, only when some window triggered."""
     order = [F.col("anomaly_score").desc_nulls_last(), F.col("sequence_index").asc()]
-    any_trig = scored.where(F.col("triggered_anomaly")).limit(1).select(F.lit(1).alias("_any"))
-    best = scored.orderBy(*order).limit(k).crossJoin(F.broadcast(any_trig))
+    any_trig = scored.where(F.col("triggered_anomaly")).select(F.lit(1).alias("_any")).limit(1).scalar()
+    best = scored.orderBy(*order).limit(k).where(any_trig.isNotNull())
     return _rank_small(best, order).select(
         "rank", "sequence_index", device, "end_datetime", "anomaly_score", "triggered_anomaly"
     )

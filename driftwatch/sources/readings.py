@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftwatch.functions.rows import with_row
 from driftwatch.spec import SENSOR_FEATURES
 
 READING_COLUMNS = ("datetime", "compressor_id", *SENSOR_FEATURES)
@@ -108,7 +109,7 @@ def profile_table(spark: SparkSession, df: DataFrame, time: str = "datetime") ->
     stats = df.agg(
         F.count(F.lit(1)).alias("row_count"), F.min(time).alias("min_time"), F.max(time).alias("max_time")
     )
-    return meta.crossJoin(F.broadcast(stats)).orderBy("position")
+    return with_row(meta, stats).orderBy("position")
 
 
 def device_counts(df: DataFrame, device: str = "compressor_id") -> DataFrame:
@@ -116,14 +117,14 @@ def device_counts(df: DataFrame, device: str = "compressor_id") -> DataFrame:
     count on every row."""
     per = df.groupBy(device).agg(F.count(F.lit(1)).alias("rows"))
     n = per.agg(F.count(F.col(device)).alias("devices"))
-    return per.crossJoin(F.broadcast(n))
+    return with_row(per, n)
 
 
 def percent_of_total(df: DataFrame, key: str = "compressor_id", decimals: int = 2) -> DataFrame:
     """Each group's share of all rows in percent, rounded half to even."""
     per = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     tot = per.agg(F.sum("rows").alias("_total"))
-    out = per.crossJoin(F.broadcast(tot))
+    out = with_row(per, tot)
     pct = F.when(F.col("_total") > 0, F.bround(F.lit(100.0) * F.col("rows") / F.col("_total"), decimals))
     return out.select(key, "rows", pct.alias("pct"))
 
