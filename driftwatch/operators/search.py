@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.functions.rows import with_row
+from driftwatch.operators import topk
 
 
 def terms(text: Column) -> Column:
@@ -73,12 +74,14 @@ def hybrid_search(
     cand = cand.join(dv, on=doc_id, how="left").join(qv, on=query_id, how="left")
     dot = F.aggregate(F.zip_with("_qv", "_dv", lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
     cand = cand.withColumn("cosine", F.coalesce(dot, F.lit(0.0))).drop("_dv", "_qv")
-    by_q = Window.partitionBy(query_id)
-    cand = cand.withColumn("keyword_rank", F.row_number().over(by_q.orderBy(F.col("bm25").desc(), F.col(doc_id))))
-    cand = cand.withColumn("vector_rank", F.row_number().over(by_q.orderBy(F.col("cosine").desc(), F.col(doc_id))))
+    # Both rankings cover every candidate of a query; a query matching a large
+    # share of the corpus is ranked across several tasks.
+    cand = topk.rank_in_groups(cand, [query_id], [F.col("bm25").desc(), F.col(doc_id)], "keyword_rank")
+    cand = topk.rank_in_groups(cand, [query_id], [F.col("cosine").desc(), F.col(doc_id)], "vector_rank")
     fused = F.lit(1.0) / (F.lit(c) + F.col("keyword_rank")) + F.lit(1.0) / (F.lit(c) + F.col("vector_rank"))
     cand = cand.withColumn("score", fused)
-    cand = cand.withColumn("rank", F.row_number().over(by_q.orderBy(F.col("score").desc(), F.col(doc_id))).cast("int"))
-    return cand.where(F.col("rank") <= k).select(
-        query_id, "rank", doc_id, "score", "bm25", "cosine", "keyword_rank", "vector_rank"
+    best = topk.top_k_in_groups(cand, [query_id], [F.col("score").desc(), F.col(doc_id)], k, doc_id)
+    return best.select(
+        query_id, "rank", doc_id, "score", "bm25", "cosine",
+        F.col("keyword_rank").cast("int").alias("keyword_rank"), F.col("vector_rank").cast("int").alias("vector_rank"),
     )
