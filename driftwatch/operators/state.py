@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwatch.operators import topk
+
 VECTOR_SIZE = 1024
 RECORD_KEY = ("thread_id", "checkpoint_ns", "checkpoint_id")
 
@@ -84,8 +86,11 @@ def record_history(records: DataFrame, before: str | None = None, limit: int | N
     df = records
     if before is not None:
         df = df.where(F.col("checkpoint_id") < F.lit(before))
-    w = Window.partitionBy("thread_id", "checkpoint_ns").orderBy(F.col("created_at").desc(), F.col("checkpoint_id").desc())
-    out = df.select(*RECORD_KEY, "created_at").withColumn("version_rank", F.row_number().over(w).cast("int"))
+    # A busy thread may hold a large share of all records, so versions are
+    # ranked across range slices rather than in one task per thread.
+    order = [F.col("created_at").desc(), F.col("checkpoint_id").desc()]
+    out = topk.rank_in_groups(df.select(*RECORD_KEY, "created_at"), ["thread_id", "checkpoint_ns"], order, "version_rank")
+    out = out.withColumn("version_rank", F.col("version_rank").cast("int")).select(*RECORD_KEY, "created_at", "version_rank")
     if limit is not None:
         out = out.where(F.col("version_rank") <= limit)
     return out.withColumn("latest", F.col("version_rank") == 1)

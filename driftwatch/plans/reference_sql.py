@@ -218,6 +218,18 @@ SELECT thread_id, checkpoint_ns, checkpoint_id,
 FROM agent_checkpoints GROUP BY thread_id, checkpoint_ns, checkpoint_id
 """
 
+# Versions of each (thread, namespace), newest first, over the merged records.
+RECORD_HISTORY = (
+    "WITH merged AS (" + MERGE_RECORDS + """)
+SELECT thread_id, checkpoint_ns, checkpoint_id, created_at,
+  CAST(row_number() OVER (PARTITION BY thread_id, checkpoint_ns
+    ORDER BY created_at DESC NULLS LAST, checkpoint_id DESC) AS INTEGER) AS version_rank,
+  row_number() OVER (PARTITION BY thread_id, checkpoint_ns
+    ORDER BY created_at DESC NULLS LAST, checkpoint_id DESC) = 1 AS latest
+FROM merged
+"""
+)
+
 SESSION_EXPIRY = """
 WITH seen AS (
   SELECT * FROM session_changes WHERE saved_at IS NULL OR saved_at <= TIMESTAMP '2026-03-05 12:00:00'

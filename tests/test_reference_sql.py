@@ -31,6 +31,7 @@ CASES = [
     ("token_budget", rs.TOKEN_BUDGET, ["reply_id"]),
     ("keyword_filter", rs.KEYWORD_FILTER, ["reply_id"]),
     ("merge_records", rs.MERGE_RECORDS, ["thread_id", "checkpoint_ns", "checkpoint_id"]),
+    ("record_history", rs.RECORD_HISTORY, ["thread_id", "checkpoint_ns", "checkpoint_id"]),
     ("session_expiry", rs.SESSION_EXPIRY, ["session_id"]),
     ("resample", rs.RESAMPLE, ["compressor_id", "bucket_start", "signal"]),
 ]
@@ -61,6 +62,7 @@ def test_scoring_on_odd_rows(spark, data_root):
 
 ODD_CASES = [
     ("merge_records", rs.MERGE_RECORDS, ["thread_id", "checkpoint_ns", "checkpoint_id"]),
+    ("record_history", rs.RECORD_HISTORY, ["thread_id", "checkpoint_ns", "checkpoint_id"]),
     ("session_expiry", rs.SESSION_EXPIRY, ["session_id"]),
     ("inventory_shortfall", rs.INVENTORY_SHORTFALL, ["task_list_id", "part_no"]),
     ("device_counts", rs.DEVICE_COUNTS, ["compressor_id"]),
