@@ -37,3 +37,20 @@ def test_scoring_run_stores_every_table_once(spark, small, tmp_path):
     flat = spark.read.parquet(f"{root}/flat_results")
     assert flat.count() == 2 * n
     assert sorted(r.id for r in flat.select("id").collect()) == list(range(1, 2 * n + 1))
+
+
+def test_incremental_restart_reuses_state(spark, small, tmp_path):
+    """A second run over the same state folder finds every mark committed and
+    the baseline stored, and returns the same windows."""
+    from datetime import datetime, timedelta
+
+    from driftwatch.plans import increments
+
+    readings = spark.read.parquet(f"{small}/sensor_readings.parquet")
+    marks = [datetime(2026, 3, 2) + timedelta(days=i) for i in range(8)]
+    state = str(tmp_path / "state")
+    first = increments.run_incremental(readings, state, marks, 100, jobs.CFG).toPandas()
+    assert spark.read.parquet(f"{state}/baseline/fallback").count() == 1
+    again = increments.run_incremental(readings, state, marks, 100, jobs.CFG).toPandas()
+    assert_frames_match(again, first, ["sequence_index"], rtol=1e-12)
+    assert_frames_match(first, _batch(spark, small), ["sequence_index"], rtol=1e-9)
