@@ -9,20 +9,22 @@ expressions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.llm.common import Scratch, row_hash, unpack
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Words are runs of ASCII letters and digits and of all other characters beyond ASCII.
+BETWEEN = "".join(c for c in map(chr, range(128)) if not c.isalnum())
+LEAD = 3
 
 
 def words(text: str) -> Column:
     """Lower-cased words of a text column (A to Z only); none for null."""
-    found = F.regexp_extract_all(F.translate(F.col(text), UPPER, LOWER), F.lit(WORD), F.lit(0))
-    return F.coalesce(found, F.array().cast("array<string>"))
+    plain = F.translate(F.col(text), ascii_uppercase + BETWEEN, ascii_lowercase + " " * len(BETWEEN))
+    return F.coalesce(F.array_remove(F.split(plain, " "), ""), F.array().cast("array<string>"))
 
 
 def item_windows(items: DataFrame, id: str, text: str, window: int) -> DataFrame:
@@ -36,23 +38,39 @@ def item_windows(items: DataFrame, id: str, text: str, window: int) -> DataFrame
     return rows.select("item", "n", F.array_join(F.slice("w", F.col("at"), F.col("n")), " ").alias("gram")).distinct()
 
 
-def _hash_sets(grams: DataFrame, most: int) -> Iterator[dict[int, list[int]]]:
-    """Hashes of the windows by their length, in sets of about ``most``, each small enough to send to every task."""
+def _hash_sets(grams: DataFrame, most: int) -> Iterator[dict[int, tuple[set[int], set[int]]]]:
+    """By the windows' length: the hashes of their first words and of all their words.
+
+    They come in sets of about ``most`` windows, each small enough to send to every task.
+    """
     parts = max(1, -(-grams.count() // most))
-    hashed = grams.select("n", F.xxhash64(F.split("gram", " ")).alias("h")).distinct()
+    split = grams.select("n", F.split("gram", " ").alias("w"))
+    hashed = split.select("n", F.xxhash64(*[F.get("w", F.lit(i)) for i in range(LEAD)]).alias("lead"), F.xxhash64("w").alias("all"))
     for part in range(parts):
-        found: dict[int, list[int]] = {}
-        for r in hashed.where(F.pmod("h", F.lit(parts)) == part).toLocalIterator():
-            found.setdefault(r["n"], []).append(r["h"])
+        found: dict[int, tuple[set[int], set[int]]] = {}
+        for r in hashed.where(F.pmod("all", F.lit(parts)) == part).toLocalIterator():
+            leads, every = found.setdefault(r["n"], (set(), set()))
+            leads.add(r["lead"])
+            every.add(r["all"])
         yield found
 
 
-def _hits(n: int, hashes: list[int]) -> Column:
-    """(at, n, gram) of the windows of ``n`` words of ``w`` whose hash is among ``hashes``."""
-    last = F.size("w") - n + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    known = F.filter(starts, lambda i: F.xxhash64(F.slice("w", i, n)).isin(hashes))
-    return F.transform(known, lambda i: F.struct(i.alias("at"), F.lit(n).alias("n"), F.array_join(F.slice("w", i, n), " ").alias("gram")))
+def _scan(w: Column, sets: list[dict[int, tuple[set[int], set[int]]]]) -> Column:
+    """The number of words ``w`` and (at, n, gram) of the windows whose hash is in one of the sets.
+
+    Hashing a few words rules out most windows; only the others are hashed in full.
+    """
+
+    def hits(n: int, leads: set[int], every: set[int]) -> Column:
+        last = F.size(w) - n + 1
+        starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+        first = lambda i: [F.get(w, i + k - 1) if k < n else F.lit(None).cast("string") for k in range(LEAD)]
+        likely = F.filter(starts, lambda i: F.xxhash64(*first(i)).isin(leads))
+        known = F.filter(likely, lambda i: F.xxhash64(F.slice(w, i, n)).isin(every))
+        return F.transform(known, lambda i: F.struct(i.alias("at"), F.lit(n).alias("n"), F.array_join(F.slice(w, i, n), " ").alias("gram")))
+
+    none = F.array().cast("array<struct<at:int,n:int,gram:string>>")
+    return F.struct(F.size(w).alias("n_words"), F.concat(none, *[hits(n, *found) for s in sets for n, found in sorted(s.items())]).alias("hits"))
 
 
 def find_contamination(
@@ -69,19 +87,11 @@ def find_contamination(
     """
     scratch = Scratch(docs.sparkSession, "contamination")
     grams = scratch.save(item_windows(items, item_id, item_text, window), "windows")
-    split = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{text}`").alias("text")).select(
-        "row", words("text").alias("w")
-    )
-    passes = []
-    for found in _hash_sets(grams, most):
-        hits = [_hits(n, hashes) for n, hashes in sorted(found.items())]
-        none = F.array().cast("array<struct<at:int,n:int,gram:string>>")
-        passes.append(F.concat(none, *hits))
+    # As a variable of the outer function, the words are split off once per text and not again for each window.
+    scan = F.transform(F.array(words(f"`{text}`")), lambda w: _scan(w, list(_hash_sets(grams, most))))
+    scanned = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.get(scan, F.lit(0)).alias("scan"))
     # The id numbers written rows, so it stays the same whenever they are read.
-    rows = scratch.save(
-        split.select("row", F.size("w").alias("n_words"), F.concat(*passes).alias("hits"), F.monotonically_increasing_id().alias("id")),
-        "hits",
-    )
+    rows = scratch.save(scanned.select("row", "scan.*", F.monotonically_increasing_id().alias("id")), "hits")
     hits = rows.where(F.size("hits") > 0).select("id", F.explode("hits").alias("hit")).select("id", "hit.*")
     true = hits.join(grams, ["n", "gram"])
     covered = true.select("id", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("word")).distinct()
