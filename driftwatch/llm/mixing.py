@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, re
 
 
 def _queue(
-    rows: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5, repeats: int = 2, run: int = 20_000
+    rows: DataFrame, weights: Sequence[float] = (5, 2, 1), budget: float = 1.5, repeats: int = 2, run: int = 2_000
 ) -> DataFrame:
     """``rows`` (row, source, size, place) with queue, source_size, target, finish and copies."""
     queue = F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), F.col("source").cast("string")))

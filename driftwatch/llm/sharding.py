@@ -63,7 +63,7 @@ def quantise(docs: DataFrame, column: str, bits: int) -> Column:
     return sum(steps, F.lit(0))
 
 
-def shard_rows(docs: DataFrame, by: Sequence[str], shards: int = 16, bits: int = 4, run: int = 50_000) -> DataFrame:
+def shard_rows(docs: DataFrame, by: Sequence[str], shards: int = 16, bits: int = 4, run: int = 5_000) -> DataFrame:
     """``docs`` with ``shard`` (0 to shards - 1) and ``slot``, the row's place in its shard from 0.
 
     Shards' row counts differ by one at most. The order is by curve, then by a
