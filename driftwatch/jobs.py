@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.times import ntz
 from driftwatch.functions.rows import with_row
 from driftwatch.operators import detect, prepare, reports, series, topk
 from driftwatch.plans import scoring
@@ -76,7 +77,7 @@ def impute_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
     df = prepare.align_features(_readings(spark, folder), FEATURES, "error")
-    df = prepare.nan_to_null(df, FEATURES).where(F.col("datetime") < F.lit(CFG.cutoff).cast("timestamp_ntz"))
+    df = prepare.nan_to_null(df, FEATURES).where(F.col("datetime") < ntz(CFG.cutoff))
     stats = prepare.batch_mean_and_scaler(df, FEATURES, F.lit(True))
     return prepare.scaler_from_row(stats, FEATURES)
 

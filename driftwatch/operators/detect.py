@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.times import ntz, ntz_micros
 from driftwatch.functions.rows import with_row
 from driftwatch.operators.series import CHUNK
 from driftwatch.operators.stats import exact_percentiles
@@ -20,7 +21,7 @@ def threshold_per_device(
     windows: DataFrame, train_end, device: str = "compressor_id", n_std: float = 2.0, error: str = "reconstruction_error"
 ) -> DataFrame:
     """Mean + ``n_std`` population std of each device's errors over windows ending before ``train_end``."""
-    train = windows.where(F.col("end_datetime") < F.lit(train_end).cast("timestamp_ntz"))
+    train = windows.where(F.col("end_datetime") < ntz(train_end))
     return train.groupBy(device).agg(
         (F.avg(error) + F.lit(n_std) * F.stddev_pop(error)).alias("threshold"),
         F.count(F.lit(1)).alias("windows"),
@@ -136,7 +137,7 @@ def anomaly_events(scored: DataFrame, device: str = "compressor_id") -> DataFram
     ev = ev.withColumn(
         "event_number", F.row_number().over(Window.partitionBy(device).orderBy("first_index")).cast("int")
     )
-    dur = (F.unix_micros(F.col("end_datetime").cast("timestamp")) - F.unix_micros(F.col("start_datetime").cast("timestamp"))) / F.lit(1e6)
+    dur = (ntz_micros(F.col("end_datetime")) - ntz_micros(F.col("start_datetime"))) / F.lit(1e6)
     return ev.select(
         device,
         "event_number",

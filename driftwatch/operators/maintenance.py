@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.operators.signals import ntz_micros
+from driftwatch.functions.times import ntz, ntz_micros
 
 DAY_MICROS = 86_400_000_000.0
 # Share of remaining life used before service, by criticality 1 to 5; any
@@ -97,7 +97,7 @@ def remaining_life(readings: DataFrame, plans: DataFrame, as_of: datetime, limit
     # Intercept at x = 0 computed from the means, which keeps precision when
     # t0 is far from the epoch: a(x) = ybar - b * (tbar - t0).
     intercept = F.col("_ybar") - F.col("_b") * (F.col("_tbar") - t0)
-    x_as_of = _days(F.lit(as_of).cast("timestamp_ntz")) - t0
+    x_as_of = _days(ntz(as_of)) - t0
     rul = F.when(F.col("_b") > 0, (F.lit(limit) - (intercept + F.col("_b") * x_as_of)) / F.col("_b"))
     return j.select(
         "asset_id",
@@ -111,14 +111,15 @@ def remaining_life(readings: DataFrame, plans: DataFrame, as_of: datetime, limit
 
 def maintenance_dates(life: DataFrame, plans: DataFrame, as_of: date, default_horizon: int = 14) -> DataFrame:
     """Per plan row: the earlier of the maker-cycle date and ``as_of`` plus a
-    criticality-weighted share of remaining life, its reason and a due flag."""
+    criticality-weighted share of remaining life, its reason and a due flag.
+    A remaining life beyond the year 9999 counts as its last day."""
     alpha = F.lit(DEFAULT_ALPHA)
     for crit, a in sorted(CRITICALITY_ALPHA.items(), reverse=True):
         alpha = F.when(F.col("criticality") == crit, F.lit(a)).otherwise(alpha)
     j = plans.join(life.select("asset_id", "component_id", "rul_days"), on=["asset_id", "component_id"], how="left")
     ref = F.lit(as_of).cast("date")
     cycle = F.date_add(F.col("last_service"), F.col("oem_cycle_days"))
-    cond = F.date_add(ref, F.floor(alpha * F.col("rul_days")).cast("int"))
+    cond = F.date_add(ref, F.least(F.floor(alpha * F.col("rul_days")), F.lit((date.max - as_of).days)).cast("int"))
     j = j.withColumn("_cycle", cycle).withColumn("_cond", cond)
     use_cycle = F.col("_cycle").isNotNull() & (F.col("_cond").isNull() | (F.col("_cycle") <= F.col("_cond")))
     target = F.when(use_cycle, F.col("_cycle")).otherwise(F.col("_cond"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftwatch.functions.times import ntz
 from driftwatch.functions.rows import with_row
 from driftwatch.spec import SENSOR_FEATURES
 
@@ -32,7 +33,7 @@ def conform_columns(df: DataFrame, run_time) -> DataFrame:
     cols = df.columns
     time_src = next((c for c in ("timestamp", "datetime", "end_timestamp") if c in cols), None)
     dev_src = next((c for c in ("compressor_id", "CompressorID") if c in cols), None)
-    time_col = F.col(time_src).cast("timestamp_ntz") if time_src else F.lit(run_time).cast("timestamp_ntz")
+    time_col = F.col(time_src).cast("timestamp_ntz") if time_src else ntz(run_time)
     dev_col = F.col(dev_src).cast("string") if dev_src else F.lit("Unknown")
     rest = [c for c in cols if c not in {time_src, dev_src, "event_time"}]
     return df.select(time_col.alias("event_time"), dev_col.alias("compressor_id"), *rest)
@@ -223,7 +224,7 @@ def one_hot_devices(
 def known_devices(df: DataFrame, cutoff, device: str = "compressor_id", time: str = "datetime") -> DataFrame:
     """Devices with at least one reading before ``cutoff`` (the fit period)."""
     return (
-        df.where((F.col(time) < F.lit(cutoff).cast("timestamp_ntz")) & F.col(device).isNotNull())
+        df.where((F.col(time) < ntz(cutoff)) & F.col(device).isNotNull())
         .select(device)
         .distinct()
     )

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.times import ntz
 from driftwatch.functions.rows import with_row
 from driftwatch.operators.stats import exact_percentiles
 
@@ -276,7 +277,7 @@ def device_feature_contribution(
 def training_error_profile(windows: DataFrame, train_end, error: str = "reconstruction_error") -> DataFrame:
     """Errors of windows ending before ``train_end``: count, mean, population
     std, min, max, 95th and 99th percentiles."""
-    train = windows.where(F.col("end_datetime") < F.lit(train_end).cast("timestamp_ntz"))
+    train = windows.where(F.col("end_datetime") < ntz(train_end))
     base = train.agg(
         F.count(F.lit(1)).alias("windows"),
         F.avg(error).alias("mean"),
@@ -291,7 +292,7 @@ def training_error_profile(windows: DataFrame, train_end, error: str = "reconstr
 def threshold_percentile(windows: DataFrame, train_end, error: str = "reconstruction_error") -> DataFrame:
     """Two global thresholds: the 99th percentile of training-window errors and
     the 95th percentile over the whole batch."""
-    train = windows.where(F.col("end_datetime") < F.lit(train_end).cast("timestamp_ntz"))
+    train = windows.where(F.col("end_datetime") < ntz(train_end))
     p99 = exact_percentiles(train, error, {"threshold": 0.99}).select(F.lit("train_p99").alias("name"), "threshold")
     p95 = exact_percentiles(windows, error, {"threshold": 0.95}).select(F.lit("batch_p95").alias("name"), "threshold")
     return p99.unionByName(p95)
@@ -314,8 +315,8 @@ def anomalies_by_device(predictions: DataFrame, start, end, device: str = "compr
     device: count, score levels, mean threshold, first and last time."""
     rows = predictions.where(
         F.col("triggered_anomaly")
-        & (F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("timestamp") <= F.lit(end).cast("timestamp_ntz"))
+        & (F.col("timestamp") >= ntz(start))
+        & (F.col("timestamp") <= ntz(end))
     )
     g = rows.groupBy(device).agg(
         F.count(F.lit(1)).alias("anomaly_count"),

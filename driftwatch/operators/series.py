@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.times import ntz_micros
 from driftwatch.spec import SeriesSpec
 
 ORD = "_ord"
@@ -42,10 +43,6 @@ class OrderedSeries:
     device_col: str
 
 
-def _micros(c: Column) -> Column:
-    return F.unix_micros(c.cast("timestamp"))
-
-
 def order_series(df: DataFrame, spec: SeriesSpec, order: Sequence[Column], keyed: bool = True) -> OrderedSeries:
     """Give every row its 0-based ordinal within its device under ``order``.
 
@@ -62,8 +59,8 @@ def order_series(df: DataFrame, spec: SeriesSpec, order: Sequence[Column], keyed
     t = spec.time
     stats = base.groupBy(dev).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.min(_micros(F.col(t))).alias("_t0"),
-        F.max(_micros(F.col(t))).alias("_t1"),
+        F.min(ntz_micros(F.col(t))).alias("_t0"),
+        F.max(ntz_micros(F.col(t))).alias("_t1"),
     )
     # Bucket width in microseconds so that a device has about n / bucket_rows
     # buckets; a per-device table, joined back (AQE broadcasts it when small).
@@ -75,7 +72,7 @@ def order_series(df: DataFrame, spec: SeriesSpec, order: Sequence[Column], keyed
         ),
     )
     rows = base.join(stats.select(dev, "_t0", "_width"), on=dev, how="inner").withColumn(
-        "_bucket", F.floor((_micros(F.col(t)) - F.col("_t0")) / F.col("_width")).cast("long")
+        "_bucket", F.floor((ntz_micros(F.col(t)) - F.col("_t0")) / F.col("_width")).cast("long")
     ).drop("_t0", "_width")
 
     counts = rows.groupBy(dev, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))

@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftwatch.functions.times import ntz
 from driftwatch.operators import topk
 
 VECTOR_SIZE = 1024
@@ -48,10 +49,10 @@ def session_expiry(changes: DataFrame, as_of: datetime, ttl: timedelta = timedel
     """Sessions as of ``as_of`` (changes saved later are ignored), each live
     while less than ``ttl`` has passed since its last save. Expired sessions
     read as an empty JSON object."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz(as_of)
     seen = changes.where(F.col("saved_at").isNull() | (F.col("saved_at") <= at))
     cur = latest_sessions(seen)
-    limit = F.lit(as_of - ttl).cast("timestamp_ntz")
+    limit = ntz(as_of - ttl)
     expired = F.col("saved_at").isNull() | (F.col("saved_at") <= limit)
     return cur.select(
         "session_id",

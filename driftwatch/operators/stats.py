@@ -1,97 +1,68 @@
 """Exact, linearly interpolated percentiles that do not gather a group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which fails for a group of billions of rows. Here an
-approximate quantile sketch (bounded memory, partial aggregation) first
-brackets the wanted order statistics; only the rows inside the bracket, a
-share of about ``8 / accuracy`` of the group, are then ranked exactly. Groups
-no larger than ``accuracy`` rows are ranked whole. The result equals NumPy's
-default (linear) percentile.
+aggregation buffer, which fails for a group of billions of rows. Here equal
+values are counted first. A quantile sketch (bounded memory, partial
+aggregation) then cuts each group into slices of about as many rows; the slices'
+counts tell which of them hold the wanted ranks, and only those are ordered. The
+cuts decide the work alone: the result equals NumPy's default (linear) percentile
+whatever they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.rows import with_row
+
 
 def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    probs: Mapping[str, float],
-    keys: Sequence[str] = (),
-    accuracy: int = 10_000,
+    df: DataFrame, value: str, probs: Mapping[str, float], keys: Sequence[str] = (), slices: int = 200
 ) -> DataFrame:
     """One row per group of ``keys`` with one column per entry of ``probs``.
 
     Null and NaN values are ignored; a group with no values gets no row.
     """
-    keys = list(keys)
-    names = list(probs)
-    margin = 4.0 / accuracy
-    d = df.select(*keys, F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan(F.col("_v"))
-    )
-    sketch_cols = [F.count(F.lit(1)).alias("_n")]
-    for nm in names:
-        p = float(probs[nm])
-        sketch_cols.append(
-            F.percentile_approx("_v", F.array(F.lit(max(0.0, p - margin)), F.lit(min(1.0, p + margin))), accuracy).alias(
-                f"_a_{nm}"
-            )
-        )
-    brackets = d.groupBy(*keys).agg(*sketch_cols) if keys else d.agg(*sketch_cols).where(F.col("_n") > 0)
-    whole = F.col("_n") <= F.lit(accuracy)
-    long = brackets.select(
-        *keys,
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(nm).alias("name"),
-                        F.lit(float(probs[nm])).alias("p"),
-                        F.when(whole, F.lit(None).cast("double")).otherwise(F.col(f"_a_{nm}")[0]).alias("lo"),
-                        F.when(whole, F.lit(None).cast("double")).otherwise(F.col(f"_a_{nm}")[1]).alias("hi"),
-                    )
-                    for nm in names
-                ]
-            )
-        ).alias("_b"),
-    ).select(*keys, "_n", "_b.*")
-
-    if keys:
-        joined = d.join(long, on=keys, how="inner")
-    else:
-        # One bracket row per requested percentile: tag each value with every
-        # name and join on it (the bracket table has len(probs) rows).
-        tagged = d.withColumn("name", F.explode(F.array(*[F.lit(nm) for nm in names])))
-        joined = tagged.join(F.broadcast(long), on="name", how="inner")
-    below = joined.groupBy(*keys, "name").agg(
-        F.sum(F.when(F.col("lo").isNotNull() & (F.col("_v") < F.col("lo")), 1).otherwise(0)).alias("_below")
-    )
-    cand = joined.where(F.col("lo").isNull() | ((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))))
-    w = Window.partitionBy(*keys, "name").orderBy("_v")
-    cand = cand.withColumn("_r", F.row_number().over(w) - 1)
-    cand = cand.join(below, on=[*keys, "name"], how="inner").withColumn("_rank", F.col("_r") + F.col("_below"))
-    h = F.col("p") * (F.col("_n") - 1)
-    j = F.floor(h)
-    picked = cand.where((F.col("_rank") == j) | (F.col("_rank") == j + 1)).groupBy(*keys, "name").agg(
-        F.first("p").alias("p"),
+    keys, number = list(keys), F.col(value).cast("double")
+    given = df.where(number.isNotNull() & ~F.isnan(number)).select(*keys, number.alias("_v"))
+    at = F.array(*[F.lit(i / slices) for i in range(1, slices)])
+    counts = given.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    cuts = given.groupBy(*keys).agg(F.percentile_approx("_v", at, 5 * slices).alias("_cuts"), F.count("*").alias("_n"))
+    cut = counts.join(cuts, keys) if keys else with_row(counts, cuts)
+    cut = cut.withColumn("_slice", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))).drop("_cuts")
+
+    def wanted(p: float) -> tuple[Column, Column]:
+        low = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
+        return low, F.least(low + 1, F.col("_n") - 1)
+
+    ranks = {name: wanted(p) for name, p in probs.items()}
+    order = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = cut.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_in"), F.first("_n").alias("_n"))
+    totals = totals.withColumn("_before", F.coalesce(F.sum("_in").over(order), F.lit(0)))
+    holds = [(F.col("_before") <= r) & (r < F.col("_before") + F.col("_in")) for pair in ranks.values() for r in pair]
+    needed = totals.where(reduce(Column.__or__, holds)).select(*keys, "_slice", "_before")
+    inside = Window.partitionBy(*keys, "_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = cut.join(needed, [*keys, "_slice"]).withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    found = ranked.groupBy(*keys).agg(
         F.first("_n").alias("_n"),
-        F.max(F.when(F.col("_rank") == F.floor(h), F.col("_v"))).alias("_vj"),
-        F.max(F.when(F.col("_rank") == F.floor(h) + 1, F.col("_v"))).alias("_vj1"),
-    )
-    hh = F.col("p") * (F.col("_n") - 1)
-    frac = hh - F.floor(hh)
-    picked = picked.withColumn(
-        "_res", F.col("_vj") + frac * (F.coalesce(F.col("_vj1"), F.col("_vj")) - F.col("_vj"))
+        *[value_at(r).alias(f"_{side}_{name}") for name, pair in ranks.items() for side, r in zip("ab", pair, strict=True)],
     )
-    return picked.groupBy(*keys).agg(*[F.max(F.when(F.col("name") == nm, F.col("_res"))).alias(nm) for nm in names])
+
+    def between(name: str, p: float) -> Column:
+        place, a, b = F.lit(float(p)) * (F.col("_n") - 1), F.col(f"_a_{name}"), F.col(f"_b_{name}")
+        return (a + (place - F.floor(place)) * (b - a)).alias(name)
+
+    return found.where(F.col("_n") > 0).select(*keys, *[between(name, p) for name, p in probs.items()])
 
 
-def exact_percentile_value(df: DataFrame, value: str, p: float, name: str = "p", accuracy: int = 10_000) -> DataFrame:
+def exact_percentile_value(df: DataFrame, value: str, p: float, name: str = "p") -> DataFrame:
     """A one-row frame holding one global percentile (no row for empty input)."""
-    return exact_percentiles(df, value, {name: p}, (), accuracy)
+    return exact_percentiles(df, value, {name: p})

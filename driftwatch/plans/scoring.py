@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwatch.functions.times import ntz
 from driftwatch.functions.rows import with_row
 from driftwatch.operators import detect, prepare, series
 from driftwatch.session import materialize
@@ -56,7 +57,7 @@ def fitted_scaler(clean: DataFrame, cfg: ScoringConfig) -> tuple[DataFrame, Data
     ``prepare.batch_mean_and_scaler``), then one broadcast row is applied.
     """
     spec = cfg.spec
-    stats = prepare.batch_mean_and_scaler(clean, spec.features, F.col(spec.time) < F.lit(cfg.cutoff).cast("timestamp_ntz"))
+    stats = prepare.batch_mean_and_scaler(clean, spec.features, F.col(spec.time) < ntz(cfg.cutoff))
     imputed = with_row(clean, stats).withColumns(
         {f: F.coalesce(F.col(f), F.col(f"mean_{f}")) for f in spec.features}
     )

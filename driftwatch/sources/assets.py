@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftwatch.functions.times import ntz
+
 ASSET_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 ASSET_COLUMNS = ("timestamp", "asset_id", "temperature_c", "vibration_mm_s", "anomaly")
 
@@ -75,9 +77,9 @@ def query_timeseries(
     if asset_id is not None and asset_id.strip():
         df = df.where(F.trim(F.col("asset_id")) == F.lit(asset_id.strip()))
     if start is not None:
-        df = df.where(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
+        df = df.where(F.col("timestamp") >= ntz(start))
     if end is not None:
-        df = df.where(F.col("timestamp") <= F.lit(end).cast("timestamp_ntz"))
+        df = df.where(F.col("timestamp") <= ntz(end))
     for s in signals:
         if s not in ASSET_COLUMNS:
             raise ValueError(f"unknown signal: {s!r}")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftwatch.functions.times import ntz
 from driftwatch.functions.rows import with_row
 from driftwatch.spec import SENSOR_FEATURES
 
@@ -41,7 +42,7 @@ def scan_readings(
     and ``start`` to seven days before ``end``."""
     end = end or datetime.now()
     start = start or (end - timedelta(days=7))
-    cond = (F.col(time) >= F.lit(start).cast("timestamp_ntz")) & (F.col(time) <= F.lit(end).cast("timestamp_ntz"))
+    cond = (F.col(time) >= ntz(start)) & (F.col(time) <= ntz(end))
     if device is not None:
         cond = cond & (F.col(device_col) == F.lit(device))
     cols = [c for c in READING_COLUMNS if c in readings.columns]
@@ -132,7 +133,7 @@ def percent_of_total(df: DataFrame, key: str = "compressor_id", decimals: int =
 def new_data_probe(df: DataFrame, mark: datetime, as_of: datetime, time: str = "datetime") -> DataFrame:
     """Readings with ``mark < time <= as_of``: their count and time span."""
     rows = df.where(
-        (F.col(time) > F.lit(mark).cast("timestamp_ntz")) & (F.col(time) <= F.lit(as_of).cast("timestamp_ntz"))
+        (F.col(time) > ntz(mark)) & (F.col(time) <= ntz(as_of))
     )
     return rows.agg(
         F.count(F.lit(1)).alias("new_rows"), F.min(time).alias("min_time"), F.max(time).alias("max_time")

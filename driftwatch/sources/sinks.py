@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from driftwatch.functions.times import ntz
 from driftwatch.session import materialize
 
 PREDICTION_FIELDS = (
@@ -52,7 +53,7 @@ def prediction_rows(scored: DataFrame, features: Sequence[str], batch_id: str, p
     for f in features:
         c = f"error_{f}"
         errs.append((_finite_or_null(F.col(c).cast("double")) if c in scored.columns else F.lit(None).cast("double")).alias(c))
-    pa = F.lit(processed_at).cast("timestamp_ntz")
+    pa = ntz(processed_at)
     return scored.select(
         *PREDICTION_FIELDS,
         *errs,
@@ -64,6 +65,17 @@ def prediction_rows(scored: DataFrame, features: Sequence[str], batch_id: str, p
     )
 
 
+def keep_first_date(rows: DataFrame, path: str, batch_id: str) -> DataFrame:
+    """``rows`` under the processing date that the batch is already stored under, if it is.
+
+    A retry on a later day then replaces the batch's partition instead of adding one.
+    """
+    if not _path_exists(rows.sparkSession, path):
+        return rows
+    stored = read_batch(rows.sparkSession, path, batch_id).agg(F.min("processed_date")).first()[0]
+    return rows if stored is None else rows.withColumn("processed_date", F.lit(str(stored)).cast("date"))
+
+
 def write_partitioned(df: DataFrame, path: str, partitions: Sequence[str] = ("processed_date", "batch_id")) -> None:
     """Write with dynamic partition overwrite: only the partitions present in
     ``df`` are replaced."""
@@ -80,13 +92,18 @@ def write_predictions(
 ) -> DataFrame:
     """Store a batch's windows (idempotent per batch) and return them as stored."""
     rows = prediction_rows(scored, features, batch_id, processed_at)
-    write_partitioned(rows, path)
+    write_partitioned(keep_first_date(rows, path, batch_id), path)
     return read_batch(rows.sparkSession, path, batch_id).drop("processed_date")
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
-    """One batch of a partitioned result table (partition-pruned)."""
-    return spark.read.parquet(path).where(F.col("batch_id") == F.lit(batch_id))
+    """One batch of a partitioned result table (partition-pruned).
+
+    Folder names carry no types; the batch id stays text even if it looks like a date or a number.
+    """
+    stored = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType() if f.name == "batch_id" else f.dataType) for f in stored]
+    return spark.read.schema(T.StructType(fields)).parquet(path).where(F.col("batch_id") == F.lit(batch_id))
 
 
 def batch_results(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
@@ -131,7 +148,7 @@ def write_flat_results(
         F.col("end_datetime").alias("event_timestamp"),
         F.col("start_datetime").alias("event_timestamp_start"),
         "compressor_id",
-        F.lit(analysis_time).cast("timestamp_ntz").alias("analysis_timestamp"),
+        ntz(analysis_time).alias("analysis_timestamp"),
         *[zero(f"error_{f}").alias(f"error_{f}") for f in features],
     )
     staged = materialize(out) if mode == "append" else out
@@ -196,8 +213,8 @@ def export_csv(scored: DataFrame, folder: str, report: DataFrame | None = None)
             continue
         obs = Observation(kind)
         frame.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", True).option(
-            "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss"
-        ).csv(os.path.join(folder, kind))
+            "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+        ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, kind))
         out.append((kind, int(obs.get["rows"])))
     return spark.createDataFrame(out, "kind string, data_rows bigint")
 
@@ -217,7 +234,7 @@ def apply_retention(
     staged in the checkpoint folder, so the rewrite never reads the path it
     overwrites. Returns the number of prediction rows removed.
     """
-    cutoff = F.lit(now - timedelta(days=days_to_keep)).cast("timestamp_ntz")
+    cutoff = ntz(now - timedelta(days=days_to_keep))
     partitions = partitions or {}
     deleted = 0
     for name, path in tables.items():
