@@ -205,6 +205,20 @@ def anomaly_events(spark: SparkSession, folder: str) -> DataFrame:
     return detect.anomaly_events(_scored(spark, folder))
 
 
+def device_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Devices whose error level has moved most since training."""
+    return reports.device_drift_report(_scored(spark, folder), CFG.cutoff)
+
+
+def fault_detection_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the detected events against the reported faults."""
+    from driftwatch.operators import faults
+    from driftwatch.session import materialize
+
+    scored = materialize(_scored(spark, folder))
+    return faults.fault_detection_quality(scored, detect.anomaly_events(scored), read_table(spark, folder, "fault_log"))
+
+
 def evaluate_offline(spark: SparkSession, folder: str) -> DataFrame:
     whole = detect.trigger_whole_run(_scored_full(spark, folder), CFG.k)
     return detect.anomaly_events(whole)

@@ -10,6 +10,7 @@ into a long (feature, error) form so one aggregate handles all features.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -327,3 +328,21 @@ def anomalies_by_device(predictions: DataFrame, start, end, device: str = "compr
         F.max("timestamp").alias("last_time"),
     )
     return g.orderBy(F.col("anomaly_count").desc(), F.col(device))
+
+
+def device_drift_report(scored: DataFrame, train_end: datetime, device: str = "compressor_id") -> DataFrame:
+    """Per device of the latest batch: how far its mean error has moved from its
+    training windows', in their standard deviations, ranked from the highest.
+
+    Windows that end before ``train_end`` are training, the others the batch.
+    Without training windows, or if all their errors are equal, there is no drift.
+    """
+    error, train = F.col("reconstruction_error"), F.col("end_datetime") < ntz(train_end)
+    each = scored.groupBy(device).agg(
+        F.count_if(train).alias("train_windows"), F.count_if(~train).alias("batch_windows"),
+        F.avg(F.when(train, error)).alias("train_mean"), F.stddev_pop(F.when(train, error)).alias("train_std"),
+        F.avg(F.when(~train, error)).alias("batch_mean"),
+    ).where("batch_windows > 0")
+    moved = each.withColumn("drift", F.when(F.col("train_std") > 0, (F.col("batch_mean") - F.col("train_mean")) / F.col("train_std")))
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("drift"), device)).cast("bigint")
+    return moved.withColumn("drift_rank", F.when(F.col("drift").isNotNull(), rank))
