@@ -707,9 +707,7 @@ def add_device(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hybrid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Each benchmark passage as a query over the documents, top 10 by fused rank."""
+    """The ten best manual passages for each search of the fixed list."""
     from driftwatch.operators import search
 
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    queries = read_table(spark, folder, "benchmark").select(F.col("item_id").alias("query_id"), "text")
-    return search.hybrid_search(docs, queries, 10)
+    return search.hybrid_search(read_table(spark, folder, "manual_chunks"), read_table(spark, folder, "search_queries"))

@@ -1,87 +1,98 @@
-"""Hybrid search: keyword (BM25) and vector rankings fused by reciprocal rank.
+"""Hybrid search: keyword and vector rankings of passages, fused by reciprocal rank.
 
-Keyword side: whole texts are tokenised in the JVM, and query terms are joined
-to a postings table. The Robertson idf ``ln((N - df + 0.5) / (df + 0.5))`` is
-clamped at 0, so a term in at least half the documents contributes nothing;
-such terms are dropped before the join, which is exact and keeps the most
-common terms from joining every query to every document.
-
-Vector side: each text gets a signed, hashed bag-of-words vector (built by
-Spark), and cosine similarity re-ranks the keyword candidates, so no query is
-compared with the whole corpus.
-
-Fusion: ``1 / (c + rank_keyword) + 1 / (c + rank_vector)``; the best ``k``
-documents per query are returned.
+Searches are a list that fits in memory; passages may be any number. Words are
+joined to the searches' words before anything is summed, and the searches' vectors
+go to the passages, which are scored in batches. Each ranking covers every passage
+that has the score and is numbered across range slices, so a search that matches a
+large share of all passages isn't sorted in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.rows import with_row
 from driftwatch.operators import topk
+from driftwatch.session import ship_package
 
 
 def terms(text: Column) -> Column:
-    """Lower-cased runs of Unicode letters and digits."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda t: F.length(t) > 0)
+    """Lower-cased runs of Unicode letters and digits; none for null."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{Nd}]+"), lambda t: F.length(t) > 0)
+
+
+def keyword_scores(chunks: DataFrame, queries: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """(query_id, chunk_id, score): BM25 for every passage that shares a word with the search."""
+    split = chunks.where(F.col("text").isNotNull()).select("chunk_id", terms(F.col("text")).alias("words"))
+    corpus = split.agg(F.count("*").alias("all"), F.avg(F.size("words")).alias("mean"))
+    asked = queries.select("query_id", F.explode(F.array_distinct(terms(F.col("text")))).alias("word"))
+    each = split.select("chunk_id", F.size("words").alias("size"), F.explode("words").alias("word"))
+    counts = each.join(asked.select("word").distinct(), "word", "left_semi").groupBy("chunk_id", "size", "word").agg(F.count("*").alias("tf"))
+    found = with_row(counts.groupBy("word").agg(F.count("*").alias("n")), corpus)
+    rare = found.select("word", "mean", F.log1p((F.col("all") - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf"))
+    weight = F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b) + k1 * b * F.col("size") / F.col("mean"))
+    scored = counts.join(rare, "word").select("word", "chunk_id", (F.col("idf") * weight).alias("s"))
+    return scored.join(asked, "word").groupBy("query_id", "chunk_id").agg(F.round(F.sum("s"), 12).alias("score"))
+
+
+def _unit(vector: object) -> np.ndarray | None:
+    """The vector at length 1; None if it has no direction."""
+    if vector is None:
+        return None
+    v = np.array(vector, dtype=float)
+    length = np.linalg.norm(v)
+    return v / length if np.isfinite(length) and length > 0 else None
 
 
-def hashed_vectors(df: DataFrame, key: str, text: str, dim: int = 256) -> DataFrame:
-    """(key, unit-length dense vector of ``dim`` signed hashed term counts)."""
-    toks = df.select(key, F.explode(terms(F.col(text))).alias("t"))
-    h = F.xxhash64("t")
-    cells = toks.groupBy(key, F.pmod(h, F.lit(dim)).alias("i")).agg(
-        F.sum(F.when(F.pmod(F.shiftright(h, 20), F.lit(2)) == 0, 1.0).otherwise(-1.0)).alias("v")
+def vector_scores(chunks: DataFrame, queries: DataFrame) -> DataFrame:
+    """(query_id, chunk_id, score): the cosine of every passage and search whose vectors have one."""
+    ship_package(chunks.sparkSession)
+    asked = [(r["query_id"], _unit(r["vector"])) for r in queries.select("query_id", "vector").collect()]
+    by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for query, unit in asked:
+        if unit is not None:
+            by_size.setdefault(len(unit), []).append((query, unit))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            units = [(c, _unit(v)) for c, v in zip(batch["chunk_id"], batch["vector"], strict=True)]
+            for size, given in by_size.items():
+                same = [(c, u) for c, u in units if u is not None and len(u) == size]
+                if same:
+                    cosine = np.stack([u for _, u in same]) @ np.stack([u for _, u in given]).T
+                    yield pd.DataFrame({
+                        "query_id": np.tile([q for q, _ in given], len(same)),
+                        "chunk_id": np.repeat([c for c, _ in same], len(given)), "score": cosine.ravel(),
+                    })
+
+    found = chunks.select("chunk_id", "vector").mapInPandas(run, "query_id bigint, chunk_id bigint, score double")
+    return found.withColumn("score", F.round("score", 12))
+
+
+def hybrid_search(chunks: DataFrame, queries: DataFrame, k: int = 10, c: int = 60) -> DataFrame:
+    """Per search, the ``k`` passages with the highest sum of 1 / (``c`` + rank) over both rankings.
+
+    ``chunks`` has chunk_id, manual, page, text and vector; ``queries`` has
+    query_id, text and vector. A passage that only one ranking has is found too,
+    with a null for the other. Scores are compared at 12 decimals; ties go to the
+    smaller chunk_id. Repeated passages are hits of their own.
+    """
+    order = [F.desc("score"), F.col("chunk_id")]
+    by_word, by_vector = (
+        topk.rank_in_groups(scores, ["query_id"], order, name).drop("score")
+        for scores, name in ((keyword_scores(chunks, queries), "keyword_rank"), (vector_scores(chunks, queries), "vector_rank"))
+    )
+    part = lambda rank: F.coalesce(1 / (F.lit(c) + F.col(rank)), F.lit(0.0))
+    both = by_word.join(by_vector, ["query_id", "chunk_id"], "full_outer").withColumn(
+        "fused_score", F.round(part("keyword_rank") + part("vector_rank"), 12)
     )
-    packed = cells.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(F.col("i").cast("int"), "v"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
-    vec = packed.select(key, dense.alias("vec"))
-    norm = F.sqrt(F.aggregate(F.col("vec"), F.lit(0.0), lambda acc, x: acc + x * x))
-    return vec.select(key, F.when(norm > 0, F.transform(F.col("vec"), lambda x: x / norm)).alias("vec"))
-
-
-def bm25_candidates(
-    docs: DataFrame, queries: DataFrame, doc_id: str = "doc_id", query_id: str = "query_id",
-    k1: float = 1.2, b: float = 0.75,
-) -> DataFrame:
-    """(query, doc, bm25) for every document sharing a scoring term with the query."""
-    toks = docs.select(doc_id, F.explode(terms(F.col("text"))).alias("term"))
-    dl = toks.groupBy(doc_id).agg(F.count(F.lit(1)).alias("dl"))
-    corpus = dl.agg(F.count(F.lit(1)).alias("N"), F.avg("dl").alias("avgdl"))
-    tf = toks.groupBy(doc_id, "term").agg(F.count(F.lit(1)).alias("tf"))
-    df_ = with_row(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")), corpus)
-    idf = df_.select(
-        "term", F.log((F.col("N") - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("idf"), "avgdl"
-    ).where(F.col("idf") > 0)
-    postings = tf.join(dl, on=doc_id).join(idf, on="term")
-    qterms = queries.select(query_id, F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
-    num = F.col("tf") * (k1 + 1)
-    den = F.col("tf") + k1 * (1 - b + b * F.col("dl") / F.col("avgdl"))
-    pairs = qterms.join(postings, on="term").withColumn("_s", F.col("idf") * num / den)
-    return pairs.groupBy(query_id, doc_id).agg(F.sum("_s").alias("bm25"))
-
-
-def hybrid_search(
-    docs: DataFrame, queries: DataFrame, k: int = 10, c: int = 60, dim: int = 256,
-    doc_id: str = "doc_id", query_id: str = "query_id",
-) -> DataFrame:
-    """Top ``k`` documents per query by reciprocal-rank fusion of BM25 and cosine."""
-    cand = bm25_candidates(docs, queries, doc_id, query_id)
-    dv = hashed_vectors(docs, doc_id, "text", dim).withColumnRenamed("vec", "_dv")
-    qv = hashed_vectors(queries, query_id, "text", dim).withColumnRenamed("vec", "_qv")
-    cand = cand.join(dv, on=doc_id, how="left").join(qv, on=query_id, how="left")
-    dot = F.aggregate(F.zip_with("_qv", "_dv", lambda x, y: x * y), F.lit(0.0), lambda a, x: a + x)
-    cand = cand.withColumn("cosine", F.coalesce(dot, F.lit(0.0))).drop("_dv", "_qv")
-    # Both rankings cover every candidate of a query; a query matching a large
-    # share of the corpus is ranked across several tasks.
-    cand = topk.rank_in_groups(cand, [query_id], [F.col("bm25").desc(), F.col(doc_id)], "keyword_rank")
-    cand = topk.rank_in_groups(cand, [query_id], [F.col("cosine").desc(), F.col(doc_id)], "vector_rank")
-    fused = F.lit(1.0) / (F.lit(c) + F.col("keyword_rank")) + F.lit(1.0) / (F.lit(c) + F.col("vector_rank"))
-    cand = cand.withColumn("score", fused)
-    best = topk.top_k_in_groups(cand, [query_id], [F.col("score").desc(), F.col(doc_id)], k, doc_id)
-    return best.select(
-        query_id, "rank", doc_id, "score", "bm25", "cosine",
-        F.col("keyword_rank").cast("int").alias("keyword_rank"), F.col("vector_rank").cast("int").alias("vector_rank"),
+    best = topk.top_k_in_groups(both, ["query_id"], [F.desc("fused_score"), F.col("chunk_id")], k, "chunk_id")
+    return best.join(chunks.select("chunk_id", "manual", "page"), "chunk_id").select(
+        "query_id", "rank", "chunk_id", "manual", "page", "keyword_rank", "vector_rank",
+        (part("keyword_rank") + part("vector_rank")).alias("fused_score"),
     )
