@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.functions.times import ntz
@@ -544,163 +544,93 @@ def streaming_scoring(spark: SparkSession, folder: str) -> DataFrame:
 # Sequence autoencoders -------------------------------------------------------------
 
 
-def _train_cfg(epochs: int = 30):
-    from driftwatch.model.train import TrainConfig
+def _global(spark: SparkSession, folder: str):
+    from driftwatch.model import service
 
-    return TrainConfig(epochs=epochs)
+    return service.global_service(_readings(spark, folder), CFG)
 
 
-def _global_model(spark: SparkSession, folder: str, epochs: int = 30):
-    from driftwatch.model import train
+def _by_device(spark: SparkSession, folder: str):
+    from driftwatch.model import service
 
-    windows = materialize_windows(spark, folder)
-    split = train.training_split(windows, CFG, 0.8)
-    return windows, split, train.fit(spark, split, "global", len(FEATURES), CFG.spec.length, _train_cfg(epochs))
-
-
-def materialize_windows(spark: SparkSession, folder: str, codes=None) -> DataFrame:
-    from driftwatch.model import train
-    from driftwatch.session import materialize
-
-    return materialize(train.window_frame(_readings(spark, folder), CFG, codes))
+    return service.device_service(_readings(spark, folder), CFG)
 
 
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-epoch losses of the global autoencoder (early stopping, patience 10)."""
-    _, _, model = _global_model(spark, folder, 30)
-    return spark.createDataFrame(model.history, "epoch int, loss double, mae double, val_loss double, val_mae double")
+    """Per-epoch losses of the stored global autoencoder."""
+    return _global(spark, folder).table("history").orderBy("epoch")
 
 
 def train_global_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the global autoencoder and store weights, scaler, features and the
-    99th-percentile training threshold; returns one row per stored part."""
-    from driftwatch.model import train
-    from driftwatch.operators.stats import exact_percentiles
-
-    windows, split, model = _global_model(spark, folder, 30)
-    errs = train.reconstruction_errors(spark, split.where(F.col("split") == "train"), model.params, "global",
-                                       CFG.spec.length, len(FEATURES), features=FEATURES)
-    thr = exact_percentiles(errs, "reconstruction_error", {"threshold": 0.99})
-    _, scaler = scoring.scaled_readings(_readings(spark, folder), CFG)
-    root = run_folder(spark, "global-model")
-    parts = {
-        "weights": train.weight_rows(spark, model.params),
-        "scaler": scaler,
-        "features": spark.createDataFrame(list(enumerate(FEATURES)), "position int, feature string"),
-        "threshold": thr,
-        "history": spark.createDataFrame(model.history, "epoch int, loss double, mae double, val_loss double, val_mae double"),
-    }
-    sinks.save_bundle(parts, root)
-    loaded = sinks.load_bundle(spark, root, list(parts))
-    rows = [loaded[n].select(F.lit(n).alias("part"), F.count(F.lit(1)).alias("rows")) for n in parts]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return with_row(out, thr)
+    """The stored parts of the global autoencoder with their rows, and its threshold."""
+    stored = _global(spark, folder)
+    out = None
+    for name in ("weights", "scaler", "features", "threshold", "history"):
+        part = stored.table(name).select(F.lit(name).alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+        out = part if out is None else out.unionByName(part)
+    return with_row(out, stored.table("threshold"))
 
 
 def reconstruct_global(spark: SparkSession, folder: str) -> DataFrame:
-    """Every window through the trained global autoencoder."""
-    from driftwatch.model import train
+    """Every window through the stored global autoencoder."""
+    return _global(spark, folder).reconstruct(with_values=True).select(
+        "sequence_index", "compressor_id", "window_number", "reconstruction", "reconstruction_error")
 
-    windows, _, model = _global_model(spark, folder, 10)
-    errs = train.reconstruction_errors(spark, windows, model.params, "global", CFG.spec.length, len(FEATURES),
-                                       keep=("sequence_index", "compressor_id", "window_number"),
-                                       with_reconstruction=True, features=FEATURES)
-    return errs.select("sequence_index", "compressor_id", "window_number", "reconstruction", "reconstruction_error")
 
+def score_batch_global(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows scored by the stored global autoencoder against the batch's own
+    95th percentile; all result tables are stored under one batch id."""
+    from driftwatch.model import service
 
-def _device_model(spark: SparkSession, folder: str, epochs: int = 10):
-    from driftwatch.model import train
+    return _score_and_store(spark, service.score(_global(spark, folder), global_threshold=True), "global")
 
-    codes = train.device_codes(_readings(spark, folder), CFG)
-    n_dev = codes.count()
-    windows = materialize_windows(spark, folder, codes)
-    split = train.training_split(windows, CFG, 0.8)
-    model = train.fit(spark, split, "device", len(FEATURES), CFG.spec.length, _train_cfg(epochs), n_devices=n_dev)
-    return codes, windows, split, model
 
+def _score_and_store(spark: SparkSession, scored: DataFrame, batch_id: str) -> DataFrame:
+    from driftwatch.plans import scheduled
+    from driftwatch.session import materialize
 
-def train_device_aware_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train the shared encoder, embedding and per-device decoders; store the
-    bundle and return each device's code, threshold and training windows."""
-    from driftwatch.model import train
+    scored = materialize(scored.select(*scoring.scored_columns(CFG.spec)))
+    scheduled.store_batch(scored, run_folder(spark, "scored"), batch_id, datetime(2026, 3, 9), FEATURES, 10, CFG.spec.length)
+    return scored
 
-    codes, windows, split, model = _device_model(spark, folder)
-    errs = train.reconstruction_errors(spark, split, model.params, "device", CFG.spec.length, len(FEATURES),
-                                       keep=("sequence_index", "compressor_id"), features=FEATURES)
-    thresholds = train.per_device_thresholds(errs)
-    devices = codes.join(thresholds, on="compressor_id", how="left")
-    _, scaler = scoring.scaled_readings(_readings(spark, folder), CFG)
-    root = run_folder(spark, "device-model")
-    sinks.save_bundle({"weights": train.weight_rows(spark, model.params), "scaler": scaler, "devices": devices}, root)
-    return spark.read.parquet(f"{root}/devices").select("compressor_id", "code", "threshold", "windows")
+
+def periodic_retraining(spark: SparkSession, folder: str) -> DataFrame:
+    """The global autoencoder retrained for each day from 4 to 8 March and promoted where it does better."""
+    from datetime import date
+
+    from driftwatch.model import service
+
+    days = [date(2026, 3, d) for d in range(4, 9)]
+    return service.retrain_daily(_readings(spark, folder), run_folder(spark, "retraining"), days, CFG)
+
+
+def train_device_aware_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's code, threshold and training windows in the stored device-aware model."""
+    return _by_device(spark, folder).table("devices").select("compressor_id", "code", "threshold", "windows")
 
 
 def reconstruct_routed(spark: SparkSession, folder: str) -> DataFrame:
     """Each window of a known device through its own decoder."""
-    from driftwatch.model import train
-
-    codes, windows, _, model = _device_model(spark, folder)
-    errs = train.reconstruction_errors(spark, windows, model.params, "device", CFG.spec.length, len(FEATURES),
-                                       keep=("sequence_index", "compressor_id", "window_number", "code"),
-                                       with_reconstruction=True, features=FEATURES)
-    return errs.select("sequence_index", "compressor_id", "code", "window_number", "reconstruction",
-                       "reconstruction_error")
+    return _by_device(spark, folder).reconstruct(with_values=True).select(
+        "sequence_index", "compressor_id", "code", "window_number", "reconstruction", "reconstruction_error")
 
 
 def score_batch_device_aware(spark: SparkSession, folder: str) -> DataFrame:
-    """Known devices' windows scored by their own decoders, thresholded per
-    device from training errors, then flagged, counted and triggered."""
-    from driftwatch.model import train
+    """Known devices' windows scored by their stored decoders and thresholds;
+    all result tables are stored under one batch id."""
+    from driftwatch.model import service
 
-    codes, windows, split, model = _device_model(spark, folder)
-    errs = train.reconstruction_errors(spark, windows, model.params, "device", CFG.spec.length, len(FEATURES),
-                                       keep=("sequence_index",), features=FEATURES)
-    train_errs = errs.join(split.where(F.col("split") == "train").select("sequence_index", "compressor_id"),
-                           on="sequence_index", how="inner")
-    thresholds = train.per_device_thresholds(train_errs)
-    scored = train.scored_from_errors(windows, errs, thresholds, CFG)
-    return scored.select(*scoring.scored_columns(CFG.spec))
+    return _score_and_store(spark, service.score(_by_device(spark, folder), global_threshold=False), "device-aware")
 
 
 def add_device(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoders for devices first seen after the training period, trained on
-    their readings with the shared encoder, embedding of known devices and
-    scaler frozen; returns each new device's code and threshold."""
-    import numpy as np
+    """Decoders and thresholds for devices first seen after the training period."""
+    from driftwatch.model import service
 
-    from driftwatch.model import lstm, train
-
-    codes, _, _, model = _device_model(spark, folder, 5)
-    raw = _readings(spark, folder)
-    known_n = codes.count()
-    new = prepare.unknown_devices(raw, prepare.known_devices(raw, CFG.cutoff))
-    new_codes = new.withColumn("code", (F.lit(known_n) + F.row_number().over(
-        Window.orderBy(F.col("compressor_id").cast("binary"))) - 1).cast("int"))
-    n_new = new_codes.count()
-    if n_new == 0:
-        return spark.createDataFrame([], "compressor_id string, code int, threshold double, windows bigint")
-    rng = np.random.default_rng(7)
-    params = dict(model.params)
-    emb_dim = params["emb"].shape[1]
-    params["emb"] = np.vstack([params["emb"], rng.uniform(-0.05, 0.05, size=(n_new, emb_dim))])
-    tc = _train_cfg(5)
-    keys = []
-    for d in range(known_n, known_n + n_new):
-        dec = lstm.device_decoder(rng, d, len(FEATURES), params["enc_W"].shape[1] // 4 + emb_dim, tc.mid, tc.dec_hidden)
-        params.update(dec)
-        keys += list(dec)
-    all_codes = codes.unionByName(new_codes)
-    windows = materialize_windows(spark, folder, new_codes)
-    split = windows.withColumn("split", F.when(F.pmod(F.col("window_number"), F.lit(5)) == 4, "validation")
-                               .otherwise("train"))
-    grown = train.fit(spark, split, "device", len(FEATURES), CFG.spec.length, tc, n_devices=known_n + n_new,
-                      init=params, train_keys=keys)
-    errs = train.reconstruction_errors(spark, windows, grown.params, "device", CFG.spec.length, len(FEATURES),
-                                       keep=("sequence_index", "compressor_id"), features=FEATURES)
-    return new_codes.join(train.per_device_thresholds(errs), on="compressor_id", how="left").select(
-        "compressor_id", "code", "threshold", "windows")
+    readings, stored = _readings(spark, folder), _by_device(spark, folder)
+    known = stored.table("devices").count()
+    new = prepare.encode_devices(prepare.unknown_devices(readings, prepare.known_devices(readings, CFG.cutoff)))
+    return service.add_devices(stored, readings, new.withColumn("code", (F.col("code") + known).cast("int")))
 
 
 # Search -----------------------------------------------------------------------------

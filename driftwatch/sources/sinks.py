@@ -38,7 +38,7 @@ def _finite_or_null(c):
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(math.inf)), c)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -70,7 +70,7 @@ def keep_first_date(rows: DataFrame, path: str, batch_id: str) -> DataFrame:
 
     A retry on a later day then replaces the batch's partition instead of adding one.
     """
-    if not _path_exists(rows.sparkSession, path):
+    if not path_exists(rows.sparkSession, path):
         return rows
     stored = read_batch(rows.sparkSession, path, batch_id).agg(F.min("processed_date")).first()[0]
     return rows if stored is None else rows.withColumn("processed_date", F.lit(str(stored)).cast("date"))
@@ -130,7 +130,7 @@ def write_flat_results(
         raise ValueError("mode must be 'append' or 'replace'")
     spark = scored.sparkSession
     base = 0
-    if mode == "append" and _path_exists(spark, path):
+    if mode == "append" and path_exists(spark, path):
         got = spark.read.parquet(path).agg(F.max("id")).first()[0]
         base = int(got or 0)
     zero = lambda c: F.coalesce(_finite_or_null(F.col(c).cast("double")), F.lit(0.0))
@@ -191,7 +191,7 @@ def export_results(df: DataFrame, root: str, table_name: str, mode: str = "repla
     if not name:
         raise ValueError("empty table name after cleaning")
     path = os.path.join(root, name)
-    before = spark.read.parquet(path).count() if mode == "append" and _path_exists(spark, path) else 0
+    before = spark.read.parquet(path).count() if mode == "append" and path_exists(spark, path) else 0
     obs = Observation("export")
     clean_frame(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
         "overwrite" if mode == "replace" else "append"
@@ -238,7 +238,7 @@ def apply_retention(
     partitions = partitions or {}
     deleted = 0
     for name, path in tables.items():
-        if not _path_exists(spark, path):
+        if not path_exists(spark, path):
             continue
         df = spark.read.parquet(path)
         n_old = df.where(F.col("processed_at") < cutoff).count()
