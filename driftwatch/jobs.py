@@ -91,6 +91,13 @@ def apply_scaler(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.apply_scaler(imputed, scaler, FEATURES).select(*READING_COLS)
 
 
+def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One trusted reading per device and time; rejected and conflicting rows are stored beside them."""
+    from driftwatch.operators import trusted
+
+    return trusted.clean_readings(_readings(spark, folder), run_folder(spark, "trusted"))
+
+
 def encode_devices(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.encode_devices(_readings(spark, folder))
 
@@ -483,6 +490,13 @@ def inventory_shortfall(spark: SparkSession, folder: str) -> DataFrame:
                                            read_table(spark, folder, "part_stock"))
 
 
+def purchase_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Parts to order for all task lists together."""
+    from driftwatch.operators import maintenance
+
+    return maintenance.purchase_requests(read_table(spark, folder, "part_reservations"), read_table(spark, folder, "part_stock"))
+
+
 # Text -----------------------------------------------------------------------
 
 
@@ -599,9 +613,12 @@ def periodic_retraining(spark: SparkSession, folder: str) -> DataFrame:
     from datetime import date
 
     from driftwatch.model import service
+    from driftwatch.model.train import TrainConfig
 
     days = [date(2026, 3, d) for d in range(4, 9)]
-    return service.retrain_daily(_readings(spark, folder), run_folder(spark, "retraining"), days, CFG)
+    # Each candidate continues from the weights in service, so it settles within a few epochs.
+    daily = TrainConfig(epochs=20, patience=3)
+    return service.retrain_daily(_readings(spark, folder), run_folder(spark, "retraining"), days, CFG, daily)
 
 
 def train_device_aware_model(spark: SparkSession, folder: str) -> DataFrame:

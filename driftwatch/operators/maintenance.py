@@ -134,11 +134,30 @@ def maintenance_dates(life: DataFrame, plans: DataFrame, as_of: date, default_ho
     )
 
 
+def _needs(reservations: DataFrame) -> DataFrame:
+    """The positive total needs (task_list_id, part_no, need) of task lists."""
+    return reservations.groupBy("task_list_id", "part_no").agg(F.sum("qty").cast("double").alias("need")).where("need > 0")
+
+
+def purchase_requests(reservations: DataFrame, stock: DataFrame) -> DataFrame:
+    """Parts to order when all task lists draw on the same stock, with the
+    quantity that leaves the minimum on hand after every need is met. A part
+    outside the catalogue has no stock and no minimum."""
+    need = _needs(reservations).groupBy("part_no").agg(F.sum("need").alias("total_need"), F.count("*").alias("task_lists"))
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0.0)).cast("double").alias(c)
+    parts = need.join(stock, "part_no", "left").select(
+        "part_no", "description", "total_need", "task_lists", amount("on_hand"), amount("min_stock"), "lead_time_days"
+    )
+    order = parts.withColumn("order_qty", F.col("total_need") + F.col("min_stock") - F.col("on_hand")).where("order_qty > 0")
+    return order.select("part_no", "description", "total_need", "task_lists", "on_hand", "min_stock", "order_qty",
+                        F.col("lead_time_days").cast("int"))
+
+
 def inventory_shortfall(reservations: DataFrame, stock: DataFrame) -> DataFrame:
     """Per task list and part with a positive total need: stock, minimum, lead
     time, whether stock after the need falls below the minimum, and whether the
     whole task list is free of shortfalls."""
-    need = reservations.groupBy("task_list_id", "part_no").agg(F.sum("qty").alias("need")).where(F.col("need") > 0)
+    need = _needs(reservations)
     j = need.join(stock.select("part_no", "on_hand", "min_stock", "lead_time_days"), on="part_no", how="left")
     j = j.select(
         "task_list_id",

@@ -199,6 +199,28 @@ WITH need AS (
 SELECT *, NOT bool_or(short) OVER (PARTITION BY task_list_id) AS ok FROM j
 """
 
+PURCHASE_REQUESTS = """
+WITH need AS (
+  SELECT task_list_id, part_no, sum(qty) AS need FROM part_reservations GROUP BY task_list_id, part_no HAVING sum(qty) > 0
+), total AS (
+  SELECT part_no, sum(need) AS total_need, count(*) AS task_lists FROM need GROUP BY part_no
+)
+SELECT part_no, description, total_need, task_lists, coalesce(on_hand, 0.0) AS on_hand, coalesce(min_stock, 0.0) AS min_stock,
+  total_need + coalesce(min_stock, 0.0) - coalesce(on_hand, 0.0) AS order_qty, lead_time_days
+FROM total LEFT JOIN part_stock USING (part_no)
+WHERE total_need + coalesce(min_stock, 0.0) - coalesce(on_hand, 0.0) > 0
+"""
+
+CLEAN_READINGS = f"""
+WITH versions AS (
+  SELECT DISTINCT trim(compressor_id, ' ') AS compressor_id, datetime,
+    {", ".join(f"CASE WHEN isfinite({f}) THEN {f} + 0.0 END AS {f}" for f in SENSOR_FEATURES)}
+  FROM sensor_readings WHERE trim(compressor_id, ' ') <> ''
+)
+SELECT compressor_id, datetime, {", ".join(f"avg({f}) AS {f}" for f in SENSOR_FEATURES)}, count(*) AS versions
+FROM versions GROUP BY compressor_id, datetime
+"""
+
 TOKEN_BUDGET = """
 SELECT reply_id, CAST(length(coalesce(text, '')) AS BIGINT) AS chars,
   CAST(floor(length(coalesce(text, '')) / 3.5) AS BIGINT) AS tokens, false AS exact,

@@ -28,6 +28,8 @@ CASES = [
     ("encode_devices", rs.ENCODE_DEVICES, ["compressor_id"]),
     ("unknown_devices", rs.UNKNOWN_DEVICES, ["compressor_id"]),
     ("inventory_shortfall", rs.INVENTORY_SHORTFALL, ["task_list_id", "part_no"]),
+    ("purchase_requests", rs.PURCHASE_REQUESTS, ["part_no"]),
+    ("clean_readings", rs.CLEAN_READINGS, ["compressor_id", "datetime"]),
     ("token_budget", rs.TOKEN_BUDGET, ["reply_id"]),
     ("keyword_filter", rs.KEYWORD_FILTER, ["reply_id"]),
     ("merge_records", rs.MERGE_RECORDS, ["thread_id", "checkpoint_ns", "checkpoint_id"]),
