@@ -41,14 +41,25 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
 # Scoring ------------------------------------------------------------------
 
 
+def _score_and_store(spark: SparkSession, scored: DataFrame, batch_id: str) -> DataFrame:
+    """Score once, store every result table, and return the scored windows."""
+    from driftwatch.plans import scheduled
+    from driftwatch.session import materialize
+
+    scored = materialize(scored.select(*scoring.scored_columns(CFG.spec)))
+    scheduled.store_batch(scored, run_folder(spark, "scored"), batch_id, datetime(2026, 3, 9), FEATURES, 10, CFG.spec.length)
+    return scored
+
+
 def score_batch_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored windows of the whole batch under the training-mean reconstructor."""
-    return _scored(spark, folder)
+    """Scored windows of the whole batch under the training-mean reconstructor.
+    Predictions, reports and the flat table are stored under one batch id."""
+    return _score_and_store(spark, _scored(spark, folder), "baseline")
 
 
 def score_batch_global_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """As ``score_batch_baseline`` with one threshold: the batch's 95th percentile."""
-    return _scored_full(spark, folder, global_threshold=True).select(*scoring.scored_columns(CFG.spec))
+    return _score_and_store(spark, _scored_full(spark, folder, global_threshold=True), "global-baseline")
 
 
 # Preparation --------------------------------------------------------------
@@ -227,7 +238,18 @@ def fault_detection_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_offline(spark: SparkSession, folder: str) -> DataFrame:
-    whole = detect.trigger_whole_run(_scored_full(spark, folder), CFG.k)
+    """Events under the whole-run trigger. The detection summary, top scores and feature contributions are
+    stored as tables, and the scored windows and the device report as CSV, all from one scoring."""
+    from driftwatch.session import materialize
+
+    whole = materialize(detect.trigger_whole_run(_scored_full(spark, folder), CFG.k))
+    scored, root = whole.select(*scoring.scored_columns(CFG.spec)), run_folder(spark, "evaluation")
+    reported = {
+        "detection_summary": reports.detection_summary(scored), "highest_scores": topk.highest_scores(scored, 5),
+        "feature_contribution": reports.feature_contribution(scored, FEATURES),
+    }
+    sinks.save_bundle(reported, root)
+    sinks.export_csv(scored, f"{root}/csv", reports.device_report(scored))
     return detect.anomaly_events(whole)
 
 
@@ -266,7 +288,11 @@ def detection_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.batch_summary(_scored(spark, folder), "baseline", CFG.spec.length)
+    """The batch's summary, appended to the summary table with its processing time."""
+    path = run_folder(spark, "batch-summary")
+    summary = reports.batch_summary(_scored(spark, folder), "baseline", CFG.spec.length)
+    summary.withColumn("processed_at", ntz(datetime(2026, 3, 9))).write.mode("append").parquet(path)
+    return sinks.read_batch(spark, path, "baseline").select(*summary.columns)
 
 
 def device_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -599,15 +625,6 @@ def score_batch_global(spark: SparkSession, folder: str) -> DataFrame:
     return _score_and_store(spark, service.score(_global(spark, folder), global_threshold=True), "global")
 
 
-def _score_and_store(spark: SparkSession, scored: DataFrame, batch_id: str) -> DataFrame:
-    from driftwatch.plans import scheduled
-    from driftwatch.session import materialize
-
-    scored = materialize(scored.select(*scoring.scored_columns(CFG.spec)))
-    scheduled.store_batch(scored, run_folder(spark, "scored"), batch_id, datetime(2026, 3, 9), FEATURES, 10, CFG.spec.length)
-    return scored
-
-
 def periodic_retraining(spark: SparkSession, folder: str) -> DataFrame:
     """The global autoencoder retrained for each day from 4 to 8 March and promoted where it does better."""
     from datetime import date

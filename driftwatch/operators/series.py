@@ -3,7 +3,7 @@
 A plain ``Window.partitionBy(device)`` puts each device in one task, so one
 device holding a third of all rows would stall a job. Instead:
 
-1. Each device's time range is cut into buckets sized from its own row count
+1. Each device's time is cut into buckets sized from its own density
    (about ``bucket_rows`` rows per bucket). Rows are numbered inside their
    (device, bucket) and the small table of bucket counts is prefix-summed, which
    gives every row its exact 0-based ordinal within the device.
@@ -43,6 +43,22 @@ class OrderedSeries:
     device_col: str
 
 
+def time_buckets(df: DataFrame, dev: str, spec: SeriesSpec) -> tuple[DataFrame, DataFrame]:
+    """``df`` with ``_bucket``, about ``spec.bucket_rows`` rows of a device that are next to each other in time;
+    and each device's row count ``n``.
+
+    A bucket's width comes from the span of the middle 90% of a device's rows, so a few wrong clocks, however
+    far off, don't widen it: they get buckets of their own.
+    """
+    t = ntz_micros(F.col(spec.time))
+    span = F.percentile_approx(t, [0.05, 0.95], 1000)
+    stats = df.groupBy(dev).agg(F.count(F.lit(1)).alias("n"), span.alias("_span"))
+    width = F.ceil((F.col("_span")[1] - F.col("_span")[0] + 1) * F.lit(spec.bucket_rows) / (F.col("n") * 0.9)).cast("long")
+    joined = df.join(stats.select(dev, F.col("_span")[0].alias("_t0"), width.alias("_width")), on=dev, how="inner")
+    bucket = F.floor((t - F.col("_t0")) / F.col("_width")).cast("long")
+    return joined.withColumn("_bucket", bucket).drop("_t0", "_width"), stats.select(dev, "n")
+
+
 def order_series(df: DataFrame, spec: SeriesSpec, order: Sequence[Column], keyed: bool = True) -> OrderedSeries:
     """Give every row its 0-based ordinal within its device under ``order``.
 
@@ -50,30 +66,8 @@ def order_series(df: DataFrame, spec: SeriesSpec, order: Sequence[Column], keyed
     deterministic; rows that are equal in every ordering column are copies, so
     their relative order does not change any result.
     """
-    if keyed:
-        dev = spec.device
-        base = df
-    else:
-        dev = UNKEYED
-        base = df.withColumn(UNKEYED, F.lit(0))
-    t = spec.time
-    stats = base.groupBy(dev).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(ntz_micros(F.col(t))).alias("_t0"),
-        F.max(ntz_micros(F.col(t))).alias("_t1"),
-    )
-    # Bucket width in microseconds so that a device has about n / bucket_rows
-    # buckets; a per-device table, joined back (AQE broadcasts it when small).
-    stats = stats.withColumn(
-        "_width",
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(spec.bucket_rows) / F.col("_n")).cast("long"),
-        ),
-    )
-    rows = base.join(stats.select(dev, "_t0", "_width"), on=dev, how="inner").withColumn(
-        "_bucket", F.floor((ntz_micros(F.col(t)) - F.col("_t0")) / F.col("_width")).cast("long")
-    ).drop("_t0", "_width")
+    dev = spec.device if keyed else UNKEYED
+    rows, devices = time_buckets(df if keyed else df.withColumn(UNKEYED, F.lit(0)), dev, spec)
 
     counts = rows.groupBy(dev, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     counts = counts.withColumn(
@@ -92,7 +86,7 @@ def order_series(df: DataFrame, spec: SeriesSpec, order: Sequence[Column], keyed
     numbered = numbered.withColumn(ORD, (F.col("_boff") + F.col("_local") - 1).cast("long")).drop(
         "_boff", "_local", "_bucket"
     )
-    return OrderedSeries(numbered, stats.select(dev, F.col("_n").alias("n")), spec, dev)
+    return OrderedSeries(numbered, devices, spec, dev)
 
 
 def chunk_with_context(series: OrderedSeries) -> DataFrame:

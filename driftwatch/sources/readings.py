@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,17 @@ def scan_readings(
     return readings.where(cond).select(*cols).orderBy(F.col(device_col).asc_nulls_last(), F.col(time))
 
 
+def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files under ``paths``, those with the same first line together."""
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = first.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [[unquote(f) for f in r["files"]] for r in groups] or [list(paths)]
+
+
 def scan_csv_readings(
     spark: SparkSession, paths: Sequence[str], features: Sequence[str] = SENSOR_FEATURES, time: str = "timestamp"
 ) -> DataFrame:
@@ -58,7 +70,7 @@ def scan_csv_readings(
     name, so a file lacking a column (for example the device id) gets nulls
     there. Numbers become doubles with NaN as null; output is sorted by time.
     """
-    frames = [spark.read.option("header", True).option("inferSchema", False).csv(p) for p in paths]
+    frames = [spark.read.option("header", True).option("inferSchema", False).csv(p) for p in _files_by_header(spark, paths)]
     df = frames[0]
     for f in frames[1:]:
         df = df.unionByName(f, allowMissingColumns=True)
