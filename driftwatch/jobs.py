@@ -633,8 +633,9 @@ def periodic_retraining(spark: SparkSession, folder: str) -> DataFrame:
     from driftwatch.model.train import TrainConfig
 
     days = [date(2026, 3, d) for d in range(4, 9)]
-    # Each candidate continues from the weights in service, so it settles within a few epochs.
-    daily = TrainConfig(epochs=20, patience=3)
+    # Each candidate continues from the weights in service, so it settles within a few epochs. It trains on all
+    # earlier windows: the next day is its test, so none are held back.
+    daily = TrainConfig(epochs=20, patience=3, train_share=1.0)
     return service.retrain_daily(_readings(spark, folder), run_folder(spark, "retraining"), days, CFG, daily)
 
 
