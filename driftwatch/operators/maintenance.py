@@ -119,7 +119,8 @@ def maintenance_dates(life: DataFrame, plans: DataFrame, as_of: date, default_ho
     j = plans.join(life.select("asset_id", "component_id", "rul_days"), on=["asset_id", "component_id"], how="left")
     ref = F.lit(as_of).cast("date")
     cycle = F.date_add(F.col("last_service"), F.col("oem_cycle_days"))
-    cond = F.date_add(ref, F.least(F.floor(alpha * F.col("rul_days")), F.lit((date.max - as_of).days)).cast("int"))
+    days = F.least(F.floor(alpha * F.col("rul_days")), F.lit((date.max - as_of).days)).cast("int")
+    cond = F.when(F.col("rul_days").isNotNull(), F.date_add(ref, days))  # least() skips nulls
     j = j.withColumn("_cycle", cycle).withColumn("_cond", cond)
     use_cycle = F.col("_cycle").isNotNull() & (F.col("_cond").isNull() | (F.col("_cycle") <= F.col("_cond")))
     target = F.when(use_cycle, F.col("_cycle")).otherwise(F.col("_cond"))

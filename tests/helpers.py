@@ -21,8 +21,13 @@ def assert_frames_match(got: pd.DataFrame, exp: pd.DataFrame, keys=None, rtol=1e
         exp = exp.sort_values(keys, na_position="first").reset_index(drop=True)
     for c in exp.columns:
         a, b = got[c], exp[c]
-        if a.dtype.kind == "f" or b.dtype.kind == "f":
+        if len(b) and isinstance(b.iloc[0], (list, np.ndarray)):
+            ok = np.array([len(x) == len(y) and np.allclose(x, y, rtol, atol) for x, y in zip(a, b, strict=True)])
+        elif a.dtype.kind == "f" or b.dtype.kind == "f":
             ok = np.isclose(a.astype(float), b.astype(float), rtol=rtol, atol=atol, equal_nan=True)
+        elif b.dtype.kind == "M":
+            a = pd.to_datetime(a)
+            ok = (a == b) | (a.isna() & b.isna())
         else:
             ok = a.map(_norm).values == b.map(_norm).values
         assert ok.all(), (c, a[~ok].head(3).tolist(), b[~ok].head(3).tolist())
