@@ -210,17 +210,18 @@ def fill_gaps(
     w_local = Window.partitionBy(dev, CHUNK).orderBy(ORD).rowsBetween(Window.unboundedPreceding, 0)
     local = rows.withColumns({f"_l_{f}": F.last(F.col(f), ignorenulls=True).over(w_local) for f in features})
     pos = lambda f: F.when(F.col(f).isNotNull(), F.col(ORD))
-    per_chunk = rows.groupBy(dev, CHUNK).agg(*[F.max_by(F.col(f), pos(f)).alias(f"_c_{f}") for f in features])
-    w_prev = Window.partitionBy(dev).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(
-        dev, CHUNK, *[F.last(F.col(f"_c_{f}"), ignorenulls=True).over(w_prev).alias(f"_k_{f}") for f in features]
+    per_chunk = rows.groupBy(dev, CHUNK).agg(
+        *[F.max_by(F.col(f), pos(f)).alias(f"_c_{f}") for f in features],
+        *[F.min_by(F.col(f), pos(f)).alias(f"_f_{f}") for f in features if mode == "both"],
     )
+    chunks = Window.partitionBy(dev).orderBy(CHUNK)
+    before = chunks.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    outside = {f: [F.last(F.col(f"_c_{f}"), ignorenulls=True).over(before)] for f in features}
+    if mode == "both":
+        outside = {f: [*c, F.first(F.col(f"_f_{f}"), ignorenulls=True).over(everywhere)] for f, c in outside.items()}
+    carry = per_chunk.select(dev, CHUNK, *[F.coalesce(*c).alias(f"_k_{f}") for f, c in outside.items()])
     out = local.join(carry, on=[dev, CHUNK], how="inner")
     fills = {f: F.coalesce(F.col(f"_l_{f}"), F.col(f"_k_{f}")) for f in features}
-    drop = [f"_l_{f}" for f in features] + [f"_k_{f}" for f in features]
-    if mode == "both":
-        first = rows.groupBy(dev).agg(*[F.min_by(F.col(f), pos(f)).alias(f"_f_{f}") for f in features])
-        out = out.join(first, on=dev, how="inner")
-        fills = {f: F.coalesce(c, F.col(f"_f_{f}")) for f, c in fills.items()}
-        drop += [f"_f_{f}" for f in features]
+    drop = [f"_{side}_{f}" for side in "lk" for f in features]
     return out.withColumns(fills).drop(*drop, CHUNK, ORD)
