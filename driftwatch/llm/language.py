@@ -22,6 +22,7 @@ UNKNOWN = "und"
 LENGTH = 300
 BLOCK = 1 << 20
 _NO_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +111,14 @@ def identify_languages(docs: DataFrame, profiles: Profiles, keep: list[str], tex
 
 
 def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text is in a known language, by profiles of its own labelled rows."""
+    """The rows of ``docs`` whose text is in a known language, by profiles of its own labelled rows.
+
+    Without labels no language is known, and every text with a letter stays.
+    """
     row = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
-    found = identify_languages(row, learn_profiles(docs, text, lang), ["row"])
+    profiles = learn_profiles(docs, text, lang)
+    if not profiles.languages:
+        lettered = compute(row, ["row"], "text", lambda x: (bool(_LETTER.search(x or "")),), "lettered boolean")
+        return unpack(lettered.where("lettered"), docs.columns)
+    found = identify_languages(row, profiles, ["row"])
     return unpack(found.where(F.col("lang_pred") != UNKNOWN), docs.columns)

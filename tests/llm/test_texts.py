@@ -117,6 +117,13 @@ def test_languages_are_told_apart_and_odd_texts_are_defined(table):
     assert language.keep_identified(known.limit(0)).count() == 0
 
 
+def test_unlabelled_texts_stay_if_they_have_a_letter(table):
+    rows = [(1, "Some words", None), (2, "漢", None), (3, None, None), (4, "", None), (5, "12_3 !?", None), (1, "Some words", None)]
+    docs = table(rows, "doc_id int, text string, lang string")
+    kept = language.keep_identified(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 1, 2]
+
+
 def test_long_texts_count_the_same_in_blocks(monkeypatch):
     text = "Une phrase, puis une autre. " * 50
     whole = language.count_ngrams(text)
