@@ -1,8 +1,9 @@
 """Secrets in texts, told from copied examples by who owns them.
 
 Patterns find candidates in every text. A candidate's hash is then counted over
-the whole corpus: one that many owners have is an example from some manual, one
-that a single owner has may be live. Secrets themselves never leave the text.
+the whole corpus: one that many owners or repositories have, each in a text of its
+own, is an example from some manual; any other may be live. Secrets themselves never
+leave the text.
 """
 
 from __future__ import annotations
@@ -46,15 +47,29 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _holders(each: DataFrame, who: str) -> DataFrame:
+    """Per secret: how many of ``who`` have it in a text of their own.
+
+    A text that several have counts for one of them, the one with the fewest texts,
+    so neither a copied text nor a site that mirrors others changes the number.
+    """
+    texts = each.where(F.col(who).isNotNull()).select("secret", "copy", who).distinct()
+    sizes = texts.groupBy("secret", who).agg(F.count("*").alias("n"))
+    first = texts.join(sizes, ["secret", who]).groupBy("secret", "copy").agg(F.min(F.struct("n", who)).alias("first"))
+    return first.groupBy("secret").agg(F.count_distinct(f"first.{who}").alias(f"{who}_count"))
+
+
 def scan_secrets(
-    docs: DataFrame, keep: list[str], text: str = "text", repository: str = "doc_id", owner: str = "source", owners: int = 2
+    docs: DataFrame, keep: list[str], text: str = "text", repository: str = "doc_id", owner: str = "source", owners: int = 5,
+    repositories: int = 20,
 ) -> DataFrame:
     """Per row: the columns ``keep``, ``base``, ``spans``, ``live`` and ``repositories``.
 
     ``base`` has the spans (start, kind, end) of the patterned kinds, whoever owns
     them; ``live`` has those of any kind whose secret fewer than ``owners`` owners
-    have; ``spans`` is both together. ``repositories`` is the largest number of
-    distinct repositories that one of the row's secrets is in, 0 without any.
+    and fewer than ``repositories`` repositories have; ``spans`` is both together.
+    The column ``repositories`` is the largest number of repositories that have one
+    of the row's secrets, 0 without any. Copies of a text count once throughout.
     Offsets count code points. Null texts are empty; null owners are nobody and
     make no secret common.
     """
@@ -63,7 +78,7 @@ def scan_secrets(
     scratch = Scratch(docs.sparkSession, "secrets")
     given = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{repository}`").cast("string").alias("repository"),
-        F.col(f"`{owner}`").cast("string").alias("owner"), F.col(f"`{text}`").alias("text"),
+        F.col(f"`{owner}`").cast("string").alias("owner"), F.col(f"`{text}`").alias("text"), F.xxhash64(F.col(f"`{text}`")).alias("copy"),
     )
 
     def run(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
@@ -72,20 +87,21 @@ def scan_secrets(
                 [{"start": s, "kind": k, "end": e, "secret": xxhash.xxh64_intdigest(x) - (1 << 63)} for s, k, e, x in find_spans(t)]
                 for t in b["text"]
             ]
-            yield {c: b[c] for c in ("row", "repository", "owner")} | {"found": spans}
+            yield {c: b[c] for c in ("row", "repository", "owner", "copy")} | {"found": spans}
 
-    fields = f"row {given.schema['row'].dataType.simpleString()}, repository string, owner string"
+    fields = f"row {given.schema['row'].dataType.simpleString()}, repository string, owner string, copy bigint"
     span = "struct<start:int,kind:int,end:int,secret:bigint>"
     # The id numbers written rows, so it stays the same whenever they are read.
     rows = scratch.save(map_batches(given, run, f"{fields}, found array<{span}>").withColumn("id", F.monotonically_increasing_id()), "found")
-    each = rows.where(F.size("found") > 0).select("id", "repository", "owner", F.explode("found").alias("s"))
-    each = each.select("id", "repository", "owner", "s", F.col("s.secret").alias("secret"))
-    held = each.groupBy("secret").agg(
-        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
+    each = rows.where(F.size("found") > 0).select("id", "repository", "owner", "copy", F.explode("found").alias("s"))
+    each = each.select("id", "repository", "owner", "copy", "s", F.col("s.secret").alias("secret"))
+    held = each.join(_holders(each, "owner"), "secret", "left").join(_holders(each, "repository"), "secret", "left").select(
+        "id", "s", *[F.coalesce(f"{who}_count", F.lit(0)).alias(f"{who}_count") for who in ("owner", "repository")]
     )
-    plain = F.struct("s.start", "s.kind", "s.end")
-    judged = each.join(held, "secret").groupBy("id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("owners") < owners, plain))).alias("live"), F.max("repositories").alias("repositories")
+    rare = (F.col("owner_count") < owners) & (F.col("repository_count") < repositories)
+    judged = held.groupBy("id").agg(
+        F.array_sort(F.collect_list(F.when(rare, F.struct("s.start", "s.kind", "s.end")))).alias("live"),
+        F.max("repository_count").alias("repositories"),
     )
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     base = F.transform(

@@ -260,7 +260,7 @@ def test_conversations_come_back_exactly(table):
 def test_secrets_are_found_and_examples_told_from_live_ones(table):
     # All credentials here are made up for the test.
     example, live, token = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2, "Zq3" * 9
-    rows = [(i, f"use {example} here", f"s{i}") for i in range(5)]
+    rows = [(i, f"use {example} here, step {i}", f"s{i}") for i in range(5)]
     rows += [(5, f'é Api_Key" : "{live}" and token=short1 {token}', "s1"), (6, f"{token}", "s1"), (7, None, None), (8, "", "s2")]
     rows += [(9, "paſſword=abcdefghijklmnop token=api_key: abcdefghijkl", None), (5, "PASSWD='abcdefghijkl'", "s1")]
     docs = table(rows, "doc_id int, text string, source string").withColumn("live", F.lit(0))
@@ -271,3 +271,15 @@ def test_secrets_are_found_and_examples_told_from_live_ones(table):
     assert plain[6] == (5, [(0, 0, 20)], 1)
     assert [tuple(s) for s in got[7].spans] == [(0, 3, 27)] and plain[7][1] == []
     assert [p[1] for p in plain[8:]] == [[], [], []]
+
+
+def test_copied_texts_keep_their_secrets_live_and_wide_examples_do_not(table):
+    # All credentials here are made up for the test.
+    mirrored, hot, wide, shared = "Zq3" * 9, "Yp4" * 9, "Xr5" * 9, "Wk6" * 9
+    rows = [(i, f"key {mirrored}", f"s{i}") for i in range(30)]
+    rows += [(100 + i, f"step {i}: {hot}", "s1") for i in range(25)]
+    rows += [(200 + i, f"step {i}: {wide}", s) for i in range(5) for s in (f"s{i}", "all")]
+    rows += [(300 + i, f"step {i}: {shared}", f"s{i}") for i in range(2)]
+    found = secrets.scan_secrets(table(rows, "doc_id int, text string, source string"), ["doc_id"]).collect()
+    got = {(r.doc_id // 100 if r.doc_id >= 100 else 0, len(r.live), len(r.spans), r.repositories) for r in found}
+    assert len(found) == len(rows) and got == {(0, 1, 1, 1), (1, 0, 0, 25), (2, 0, 0, 5), (3, 1, 1, 2)}
