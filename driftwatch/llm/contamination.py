@@ -8,7 +8,6 @@ expressions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -38,25 +37,20 @@ def item_windows(items: DataFrame, id: str, text: str, window: int) -> DataFrame
     return rows.select("item", "n", F.array_join(F.slice("w", F.col("at"), F.col("n")), " ").alias("gram")).distinct()
 
 
-def _hash_sets(grams: DataFrame, most: int) -> Iterator[dict[int, tuple[set[int], set[int]]]]:
-    """By the windows' length: the hashes of their first words and of all their words.
-
-    They come in sets of about ``most`` windows, each small enough to send to every task.
-    """
-    parts = max(1, -(-grams.count() // most))
+def _hash_set(grams: DataFrame, part: int, parts: int) -> dict[int, tuple[set[int], set[int]]]:
+    """By the windows' length: the hashes of their first words and of all their words, for one of ``parts`` even parts."""
     split = grams.select("n", F.split("gram", " ").alias("w"))
     hashed = split.select("n", F.xxhash64(*[F.get("w", F.lit(i)) for i in range(LEAD)]).alias("lead"), F.xxhash64("w").alias("all"))
-    for part in range(parts):
-        found: dict[int, tuple[set[int], set[int]]] = {}
-        for r in hashed.where(F.pmod("all", F.lit(parts)) == part).toLocalIterator():
-            leads, every = found.setdefault(r["n"], (set(), set()))
-            leads.add(r["lead"])
-            every.add(r["all"])
-        yield found
+    found: dict[int, tuple[set[int], set[int]]] = {}
+    for r in hashed.where(F.pmod("all", F.lit(parts)) == part).toLocalIterator():
+        leads, every = found.setdefault(r["n"], (set(), set()))
+        leads.add(r["lead"])
+        every.add(r["all"])
+    return found
 
 
-def _scan(w: Column, sets: list[dict[int, tuple[set[int], set[int]]]]) -> Column:
-    """The number of words ``w`` and (at, n, gram) of the windows whose hash is in one of the sets.
+def _scan(w: Column, found: dict[int, tuple[set[int], set[int]]]) -> Column:
+    """The number of words ``w`` and (at, n, gram) of the windows whose hash is in the set.
 
     Hashing a few words rules out most windows; only the others are hashed in full.
     """
@@ -70,7 +64,7 @@ def _scan(w: Column, sets: list[dict[int, tuple[set[int], set[int]]]]) -> Column
         return F.transform(known, lambda i: F.struct(i.alias("at"), F.lit(n).alias("n"), F.array_join(F.slice(w, i, n), " ").alias("gram")))
 
     none = F.array().cast("array<struct<at:int,n:int,gram:string>>")
-    return F.struct(F.size(w).alias("n_words"), F.concat(none, *[hits(n, *found) for s in sets for n, found in sorted(s.items())]).alias("hits"))
+    return F.struct(F.size(w).alias("n_words"), F.concat(none, *[hits(n, *hashes) for n, hashes in sorted(found.items())]).alias("hits"))
 
 
 def find_contamination(
@@ -83,16 +77,29 @@ def find_contamination(
     contaminated if at least one in ``one_in`` of its words is. ``item_ids`` are those
     with such windows, as sorted text. Null texts have no words. ``most`` bounds
     the hash set that tasks hold at once: a larger benchmark is scanned for in
-    several passes, with the same result.
+    several passes over the texts, each written before the next, with the same result.
     """
     scratch = Scratch(docs.sparkSession, "contamination")
     grams = scratch.save(item_windows(items, item_id, item_text, window), "windows")
-    # As a variable of the outer function, the words are split off once per text and not again for each window.
-    scan = F.transform(F.array(words(f"`{text}`")), lambda w: _scan(w, list(_hash_sets(grams, most))))
-    scanned = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.get(scan, F.lit(0)).alias("scan"))
+    parts = max(1, -(-grams.count() // most))
+
+    def scan(part: int) -> Column:
+        found = _hash_set(grams, part, parts)
+        # As a variable of the outer function, the words are split off once per text and not again for each window.
+        return F.get(F.transform(F.array(words("text")), lambda w: _scan(w, found)), F.lit(0)).alias("scan")
+
+    given = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{text}`").alias("text"))
+    again = ["text"] if parts > 1 else []
     # The id numbers written rows, so it stays the same whenever they are read.
-    rows = scratch.save(scanned.select("row", "scan.*", F.monotonically_increasing_id().alias("id")), "hits")
-    hits = rows.where(F.size("hits") > 0).select("id", F.explode("hits").alias("hit")).select("id", "hit.*")
+    rows = given.select("row", *again, scan(0)).select("row", *again, "scan.*", F.monotonically_increasing_id().alias("id"))
+    rows = scratch.save(rows, "hits")
+    hits = rows.where(F.size("hits") > 0).select("id", F.explode("hits").alias("hit"))
+    if parts > 1:
+        for part in range(1, parts):
+            more = rows.select("id", scan(part)).select("id", F.explode("scan.hits").alias("hit"))
+            scratch.save(more, f"more/part={part}")
+        hits = hits.union(docs.sparkSession.read.schema(hits.schema).parquet(f"{scratch.root}/more").select("id", "hit"))
+    hits = hits.select("id", "hit.*")
     true = hits.join(grams, ["n", "gram"])
     covered = true.select("id", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("word")).distinct()
     found = (
