@@ -42,7 +42,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, re
     rate = left / F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     rates = weighed.withColumn("rate", rate)
     fits = F.col("rate") <= F.col("full") / F.col("weight")
-    level = F.min_by("rate", F.when(fits, F.col("full") / F.col("weight"))).over(Window.partitionBy())
+    # The first that fits: the rate of any later one, even an equal source, counts those before it as full.
+    level = F.min_by("rate", F.when(fits, F.struct(F.col("full") / F.col("weight"), "queue"))).over(Window.partitionBy())
     share = F.coalesce(level * F.col("weight"), F.col("full"))
     return rates.select("queue", "source_size", F.least("full", share).alias("target"))
 

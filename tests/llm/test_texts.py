@@ -166,6 +166,13 @@ def test_targets_fill_by_weight_and_sources_come_near_them(docs, rows):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_targets_of_equal_sources_spend_the_budget(table):
+    sizes = table([(f"0{s}", 100) for s in "abcdef"], "queue string, source_size bigint")
+    got = {r.queue: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 1.5, 2).collect()}
+    assert sum(got.values()) == pytest.approx(900)
+    assert [got[f"0{s}"] for s in "abc"] == pytest.approx([200, 500 / 3, 250 / 3])
+
+
 def test_curve_visits_neighbours():
     for dims, bits in ((2, 4), (3, 3)):
         grid = np.indices((1 << bits,) * dims).reshape(dims, -1).T
