@@ -71,7 +71,9 @@ def _axis(vectors: DataFrame, sample: int) -> list[float]:
 
 
 def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.coalesce(x * y, F.lit(0.0)).cast("double")), F.lit(0.0), lambda s, x: s + x)
+    # Products of single precision would overflow, or vanish, for vectors that are fine themselves.
+    product = lambda x, y: F.coalesce(x.cast("double") * y.cast("double"), F.lit(0.0))
+    return F.aggregate(F.zip_with(a, b, product), F.lit(0.0), lambda s, x: s + x)
 
 
 def near_vectors(
