@@ -1,9 +1,10 @@
-"""Near-duplicate vectors by a subspace pigeonhole join.
+"""Near-duplicate vectors by comparing all pairs in reach, block by block.
 
 Unit vectors with a cosine of c or more are within a squared distance of 2 - 2c.
 Rotated and split into blocks, two such vectors must be close in at least one
-block: within the block's share of the squared distance. Pairs that are, in any
-block, are candidates, and every candidate's cosine is computed in full.
+block: within the block's share of the squared distance. Every pair in reach is
+compared in all blocks, as matrices in single precision; only pairs that are close
+in one get their cosine computed in full.
 """
 
 from __future__ import annotations
