@@ -6,11 +6,16 @@ returns a compact result: ids, counts, scores, and digests in place of long text
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import contamination, language, mixing, pages, quality, secrets, sharding, simhash, vectors
-from driftwatch.llm.common import Scratch
+from driftwatch.llm import (
+    contamination, filters, language, lines, mixing, pages, quality, repair, secrets, sharding, simhash, vectors,
+)
+from driftwatch.llm.common import Scratch, map_batches
 from driftwatch.session import read_table
 
 
@@ -89,3 +94,45 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(read_table(spark, folder, "pages"), ["page_id", "url"]).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each language, in every order of the filters."""
+    failures = filters.find_failures(read_table(spark, folder, "documents"))
+    marked = filters.mark_labelled(failures, read_table(spark, folder, "labels"), good="quality", toxic="toxic")
+    return filters.audit_filters(marked, "ABCDE", weights={"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that ten or more documents have."""
+    docs = read_table(spark, folder, "documents")
+    index = lines.add_documents(lines.empty_index(spark, least=10), docs)
+    clean = lines.drop_shared_lines(index, docs, ["doc_id"])
+    return clean.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per conv_id of ``conversations``: the faults of its turns, the edits that mend them, and a digest of the result.
+
+    A conversation without turns has zeros and the digest of an empty text.
+    """
+    audits = Scratch(turns.sparkSession, "repair").save(repair.audit_conversations(turns), "audits")
+
+    def digests(batches: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
+        now = None
+        for b in batches:
+            done = []
+            for conv, number, role, text in zip(b["conv_id"], b["turn_no"], b["role"], b["text"], strict=True):
+                if not number:
+                    done += [now] if now else []
+                    now = conv, hashlib.sha256()
+                now[1].update(f"{chr(10) * bool(number)}{role}:{text}".encode())
+            yield {"conv": [c for c, _ in done], "repaired_sha256": [d.hexdigest() for _, d in done]}
+        if now:
+            yield {"conv": [now[0]], "repaired_sha256": [now[1].hexdigest()]}
+
+    read = map_batches(repair.repair_conversations(turns, audits), digests, "conv bigint, repaired_sha256 string")
+    found = audits.join(read, F.col("conv_id").eqNullSafe(F.col("conv")), "left").drop("conv").withColumnRenamed("conv_id", "conv")
+    every = conversations.select("conv_id").distinct().join(found, F.col("conv_id").eqNullSafe(F.col("conv")), "left").drop("conv")
+    counts = [c for c, kind in found.dtypes if kind == "bigint" and c != "conv"]
+    return every.fillna(0, counts).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
