@@ -16,7 +16,7 @@ from driftwatch.functions.times import ntz
 from driftwatch.functions.rows import with_row
 from driftwatch.operators import detect, prepare, reports, series, topk
 from driftwatch.plans import scoring
-from driftwatch.session import read_table, run_folder
+from driftwatch.session import materialize, read_table, run_folder
 from driftwatch.sources import readings as src
 from driftwatch.sources import sinks
 from driftwatch.spec import SENSOR_FEATURES
@@ -31,7 +31,8 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_full(spark: SparkSession, folder: str, global_threshold: bool = False) -> DataFrame:
-    return scoring.score_baseline_full(_readings(spark, folder), CFG, global_threshold)
+    """Scored windows, written once: most reports read them several times."""
+    return materialize(scoring.score_baseline_full(_readings(spark, folder), CFG, global_threshold))
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,11 +43,10 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _score_and_store(spark: SparkSession, scored: DataFrame, batch_id: str) -> DataFrame:
-    """Score once, store every result table, and return the scored windows."""
+    """Store every result table of written scored windows, and return the windows."""
     from driftwatch.plans import scheduled
-    from driftwatch.session import materialize
 
-    scored = materialize(scored.select(*scoring.scored_columns(CFG.spec)))
+    scored = scored.select(*scoring.scored_columns(CFG.spec))
     scheduled.store_batch(scored, run_folder(spark, "scored"), batch_id, datetime(2026, 3, 9), FEATURES, 10, CFG.spec.length)
     return scored
 
@@ -231,17 +231,26 @@ def device_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 def fault_detection_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of the detected events against the reported faults."""
     from driftwatch.operators import faults
-    from driftwatch.session import materialize
 
-    scored = materialize(_scored(spark, folder))
+    scored = _scored(spark, folder)
     return faults.fault_detection_quality(scored, detect.anomaly_events(scored), read_table(spark, folder, "fault_log"))
 
 
+def alarm_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall against the reported faults for 25 pairs of alarm settings."""
+    from driftwatch.operators import faults
+
+    windows = _windows(spark, folder)
+    train = windows.where(F.col("end_datetime") < ntz(CFG.cutoff)).groupBy("compressor_id")
+    levels = train.agg(F.avg("reconstruction_error").alias("mean"), F.stddev_pop("reconstruction_error").alias("std"))
+    fallback = detect.batch_percentile(windows, CFG.batch_percentile)
+    log = read_table(spark, folder, "fault_log")
+    return faults.alarm_tuning(windows, levels, fallback, log, (1, 1.5, 2, 2.5, 3), (1, 2, 3, 5, 10))
+
+
 def evaluate_offline(spark: SparkSession, folder: str) -> DataFrame:
     """Events under the whole-run trigger. The detection summary, top scores and feature contributions are
     stored as tables, and the scored windows and the device report as CSV, all from one scoring."""
-    from driftwatch.session import materialize
-
     whole = materialize(detect.trigger_whole_run(_scored_full(spark, folder), CFG.k))
     scored, root = whole.select(*scoring.scored_columns(CFG.spec)), run_folder(spark, "evaluation")
     reported = {
@@ -509,6 +518,18 @@ def maintenance_dates(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.maintenance_dates(life, plans, date(2026, 3, 9))
 
 
+def draft_work_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One work order per asset for the services due on 9 March, stored as a table."""
+    from datetime import date
+
+    from driftwatch.operators import maintenance
+
+    orders = maintenance.draft_work_orders(
+        maintenance_dates(spark, folder), read_table(spark, folder, "service_plans"), asset_health(spark, folder), date(2026, 3, 9)
+    )
+    return materialize(orders)
+
+
 def inventory_shortfall(spark: SparkSession, folder: str) -> DataFrame:
     from driftwatch.operators import maintenance
 
@@ -584,16 +605,30 @@ def streaming_scoring(spark: SparkSession, folder: str) -> DataFrame:
 # Sequence autoencoders -------------------------------------------------------------
 
 
+def _store(spark: SparkSession, folder: str, kind: str):
+    """The models of a data folder, under the shared checkpoint folder."""
+    from hashlib import sha256
+
+    from driftwatch.model.store import ModelStore
+    from driftwatch.session import checkpoint_root
+
+    return ModelStore(spark, f"{checkpoint_root(spark)}/models/{kind}-{sha256(folder.encode()).hexdigest()[:16]}")
+
+
 def _global(spark: SparkSession, folder: str):
+    """The global autoencoder in service; the first job that needs it trains it."""
     from driftwatch.model import service
 
-    return service.global_service(_readings(spark, folder), CFG)
+    store = _store(spark, folder, "global")
+    return store.load() or service.train_global(store, _readings(spark, folder), CFG)
 
 
 def _by_device(spark: SparkSession, folder: str):
+    """The device-aware model in service; the first job that needs it trains it."""
     from driftwatch.model import service
 
-    return service.device_service(_readings(spark, folder), CFG)
+    store = _store(spark, folder, "device")
+    return store.load() or service.train_device_aware(store, _readings(spark, folder), CFG)
 
 
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -613,7 +648,9 @@ def train_global_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconstruct_global(spark: SparkSession, folder: str) -> DataFrame:
     """Every window through the stored global autoencoder."""
-    return _global(spark, folder).reconstruct(with_values=True).select(
+    from driftwatch.model import service
+
+    return service.reconstruct(_global(spark, folder), _readings(spark, folder), CFG, with_values=True).select(
         "sequence_index", "compressor_id", "window_number", "reconstruction", "reconstruction_error")
 
 
@@ -622,7 +659,8 @@ def score_batch_global(spark: SparkSession, folder: str) -> DataFrame:
     95th percentile; all result tables are stored under one batch id."""
     from driftwatch.model import service
 
-    return _score_and_store(spark, service.score(_global(spark, folder), global_threshold=True), "global")
+    scored = service.score(_global(spark, folder), _readings(spark, folder), CFG, stored_threshold=False)
+    return _score_and_store(spark, materialize(scored), "global")
 
 
 def periodic_retraining(spark: SparkSession, folder: str) -> DataFrame:
@@ -630,23 +668,27 @@ def periodic_retraining(spark: SparkSession, folder: str) -> DataFrame:
     from datetime import date
 
     from driftwatch.model import service
+    from driftwatch.model.store import ModelStore
     from driftwatch.model.train import TrainConfig
 
     days = [date(2026, 3, d) for d in range(4, 9)]
     # Each candidate continues from the weights in service, so it settles within a few epochs. It trains on all
     # earlier windows: the next day is its test, so none are held back.
     daily = TrainConfig(epochs=20, patience=3, train_share=1.0)
-    return service.retrain_daily(_readings(spark, folder), run_folder(spark, "retraining"), days, CFG, daily)
+    store = ModelStore(spark, run_folder(spark, "retraining"))
+    return service.retrain_daily(store, _readings(spark, folder), days, CFG, daily)
 
 
 def train_device_aware_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's code, threshold and training windows in the stored device-aware model."""
-    return _by_device(spark, folder).table("devices").select("compressor_id", "code", "threshold", "windows")
+    return _by_device(spark, folder).devices().select("compressor_id", "code", "threshold", "windows")
 
 
 def reconstruct_routed(spark: SparkSession, folder: str) -> DataFrame:
     """Each window of a known device through its own decoder."""
-    return _by_device(spark, folder).reconstruct(with_values=True).select(
+    from driftwatch.model import service
+
+    return service.reconstruct(_by_device(spark, folder), _readings(spark, folder), CFG, with_values=True).select(
         "sequence_index", "compressor_id", "code", "window_number", "reconstruction", "reconstruction_error")
 
 
@@ -655,17 +697,31 @@ def score_batch_device_aware(spark: SparkSession, folder: str) -> DataFrame:
     all result tables are stored under one batch id."""
     from driftwatch.model import service
 
-    return _score_and_store(spark, service.score(_by_device(spark, folder), global_threshold=False), "device-aware")
+    scored = service.score(_by_device(spark, folder), _readings(spark, folder), CFG)
+    return _score_and_store(spark, materialize(scored), "device-aware")
 
 
 def add_device(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoders and thresholds for devices first seen after the training period."""
+    """Decoders and thresholds for devices that the stored model doesn't know, from their first 1,000 windows.
+
+    From then on the model in service scores these devices too. Returns every device added so far.
+    """
     from driftwatch.model import service
 
-    readings, stored = _readings(spark, folder), _by_device(spark, folder)
-    known = stored.table("devices").count()
-    new = prepare.encode_devices(prepare.unknown_devices(readings, prepare.known_devices(readings, CFG.cutoff)))
-    return service.add_devices(stored, readings, new.withColumn("code", (F.col("code") + known).cast("int")))
+    stored = _by_device(spark, folder)
+    service.add_devices(_store(spark, folder, "device"), service.baseline_windows(stored, _readings(spark, folder), CFG, 1000))
+    return _by_device(spark, folder).devices().where("added").select("compressor_id", "code", "threshold", "windows")
+
+
+def scheduled_fleet_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Four daily runs from 5 March on, each scored by the stored network, with decoders for devices new to it."""
+    from datetime import timedelta
+
+    from driftwatch.model.train import TrainConfig
+    from driftwatch.plans import fleet
+
+    marks = [CFG.cutoff + timedelta(days=i) for i in range(1, 5)]
+    return fleet.score_fleet(_readings(spark, folder), run_folder(spark, "fleet"), marks, CFG, TrainConfig(epochs=20, patience=5))
 
 
 # Search -----------------------------------------------------------------------------

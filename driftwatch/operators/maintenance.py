@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.times import ntz, ntz_micros
+from driftwatch.operators.topk import rank_in_groups
 
 DAY_MICROS = 86_400_000_000.0
 # Share of remaining life used before service, by criticality 1 to 5; any
@@ -135,6 +136,28 @@ def maintenance_dates(life: DataFrame, plans: DataFrame, as_of: date, default_ho
     )
 
 
+def draft_work_orders(dates: DataFrame, plans: DataFrame, health: DataFrame, as_of: date) -> DataFrame:
+    """One work order per asset with services due, numbered by urgency.
+
+    ``dates`` and ``health`` are what ``maintenance_dates`` and ``asset_health`` return. First come assets over
+    their vibration limit, then those with more critical components, then earlier dates. An order's date
+    and reason are those of its first component; a date that has passed becomes ``as_of``.
+    """
+    critical = F.coalesce(F.when(F.col("criticality").between(1, 5), F.col("criticality")), F.lit(3))
+    levels = plans.groupBy("asset_id", "component_id").agg(F.max(critical).cast("int").alias("criticality"))
+    due = dates.where("due").join(levels, ["asset_id", "component_id"], "left")
+    orders = due.groupBy("asset_id").agg(
+        F.array_sort(F.collect_set(F.struct("target_date", "component_id", "reason"))).alias("parts"), F.max("criticality").alias("criticality")
+    )
+    first = F.get("parts", F.lit(0))
+    orders = orders.join(health.select("asset_id", "over_limit"), "asset_id", "left").select(
+        "asset_id", F.greatest(first["target_date"], F.lit(as_of)).alias("plan_date"),
+        F.transform("parts", lambda p: p["component_id"]).alias("components"), first["reason"].alias("reason"), "criticality", "over_limit",
+    )
+    urgency = [F.coalesce("over_limit", F.lit(False)).desc(), F.desc("criticality"), F.asc("plan_date"), F.asc("asset_id")]
+    return rank_in_groups(orders, [], urgency, "priority")
+
+
 def _needs(reservations: DataFrame) -> DataFrame:
     """The positive total needs (task_list_id, part_no, need) of task lists."""
     return reservations.groupBy("task_list_id", "part_no").agg(F.sum("qty").cast("double").alias("need")).where("need > 0")

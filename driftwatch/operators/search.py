@@ -2,9 +2,8 @@
 
 Searches are a list that fits in memory; passages may be any number. Words are
 joined to the searches' words before anything is summed, and the searches' vectors
-go to the passages, which are scored in batches. Each ranking covers every passage
-that has the score and is numbered across range slices, so a search that matches a
-large share of all passages isn't sorted in one task.
+go to the passages, which are scored in batches. Ranks count every passage that has
+the score, but only passages that can still be among the best are put in order.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.rows import with_row
 from driftwatch.operators import topk
-from driftwatch.session import ship_package
+from driftwatch.session import materialize, ship_package
 
 
 def terms(text: Column) -> Column:
@@ -74,6 +73,38 @@ def vector_scores(chunks: DataFrame, queries: DataFrame) -> DataFrame:
     return found.withColumn("score", F.round("score", 12))
 
 
+def exact_ranks(scores: DataFrame, asked: DataFrame, name: str) -> DataFrame:
+    """(query_id, chunk_id, ``name``): where the ``asked`` passages stand among all that have a score.
+
+    Nothing is sorted for it: tasks count how many passages fall between one asked
+    passage and the next. ``asked`` (query_id, chunk_id) must be a short list.
+    """
+    ship_package(scores.sparkSession)
+    held: dict[int, list[tuple[float, int]]] = {}
+    for r in scores.join(F.broadcast(asked), ["query_id", "chunk_id"]).collect():
+        held.setdefault(r["query_id"], []).append((-r["score"], r["chunk_id"]))
+    bounds = {query: [np.array(x) for x in zip(*sorted(given), strict=True)] for query, given in held.items()}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for query, rows in batch.groupby("query_id"):
+                if query not in bounds:
+                    continue
+                (low, ids), score, chunk = bounds[query], -rows["score"].to_numpy(), rows["chunk_id"].to_numpy()
+                ahead = np.searchsorted(low, score, "left")  # asked passages before this one
+                for at in np.flatnonzero(np.isin(low, score)):
+                    ahead += (score == low[at]) & (chunk > ids[at])
+                place, n = np.unique(ahead, return_counts=True)
+                yield pd.DataFrame({"query_id": query, "place": place, "n": n})
+
+    counts = scores.mapInPandas(run, "query_id bigint, place bigint, n bigint").groupBy("query_id", "place").agg(F.sum("n").alias("n"))
+    between = {query: np.zeros(len(b[0]) + 1, np.int64) for query, b in bounds.items()}
+    for r in counts.collect():
+        between[r["query_id"]][r["place"]] = r["n"]
+    rows = [(q, c, int(rank)) for q in sorted(held) for (_, c), rank in zip(sorted(held[q]), np.cumsum(between[q]), strict=False)]
+    return scores.sparkSession.createDataFrame(rows, f"query_id bigint, chunk_id bigint, {name} bigint")
+
+
 def hybrid_search(chunks: DataFrame, queries: DataFrame, k: int = 10, c: int = 60) -> DataFrame:
     """Per search, the ``k`` passages with the highest sum of 1 / (``c`` + rank) over both rankings.
 
@@ -81,18 +112,21 @@ def hybrid_search(chunks: DataFrame, queries: DataFrame, k: int = 10, c: int = 6
     query_id, text and vector. A passage that only one ranking has is found too,
     with a null for the other. Scores are compared at 12 decimals; ties go to the
     smaller chunk_id. Repeated passages are hits of their own.
+
+    The best ``k`` of one ranking reach 1 / (c + k) each. A passage below place c + 2k in both
+    stays under that, so only the first places of either ranking are put in order.
     """
     order = [F.desc("score"), F.col("chunk_id")]
-    by_word, by_vector = (
-        topk.rank_in_groups(scores, ["query_id"], order, name).drop("score")
-        for scores, name in ((keyword_scores(chunks, queries), "keyword_rank"), (vector_scores(chunks, queries), "vector_rank"))
-    )
+    rankings = {"keyword_rank": materialize(keyword_scores(chunks, queries)), "vector_rank": materialize(vector_scores(chunks, queries))}
+    first = [topk.top_k_in_groups(s, ["query_id"], order, c + 2 * k, "chunk_id").select("query_id", "chunk_id") for s in rankings.values()]
+    asked = materialize(first[0].union(first[1]).distinct())
+    by_word, by_vector = (exact_ranks(scores, asked, name) for name, scores in rankings.items())
     part = lambda rank: F.coalesce(1 / (F.lit(c) + F.col(rank)), F.lit(0.0))
     both = by_word.join(by_vector, ["query_id", "chunk_id"], "full_outer").withColumn(
         "fused_score", F.round(part("keyword_rank") + part("vector_rank"), 12)
     )
     best = topk.top_k_in_groups(both, ["query_id"], [F.desc("fused_score"), F.col("chunk_id")], k, "chunk_id")
-    return best.join(chunks.select("chunk_id", "manual", "page"), "chunk_id").select(
+    return chunks.select("chunk_id", "manual", "page").join(F.broadcast(best), "chunk_id").select(
         "query_id", "rank", "chunk_id", "manual", "page", "keyword_rank", "vector_rank",
         (part("keyword_rank") + part("vector_rank")).alias("fused_score"),
     )

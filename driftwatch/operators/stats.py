@@ -1,12 +1,10 @@
 """Exact, linearly interpolated percentiles that do not gather a group in one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which fails for a group of billions of rows. Here equal
-values are counted first. A quantile sketch (bounded memory, partial
-aggregation) then cuts each group into slices of about as many rows; the slices'
-counts tell which of them hold the wanted ranks, and only those are ordered. The
-cuts decide the work alone: the result equals NumPy's default (linear) percentile
-whatever they are.
+aggregation buffer, which fails for a group of billions of rows. Here a quantile
+sketch (bounded memory, partial aggregation) first gives a narrow bracket around each
+wanted rank. One more pass counts the equal values inside the brackets, and of all values between
+them just their number, the smallest and the largest. Only that short list is put in order.
 """
 
 from __future__ import annotations
@@ -21,45 +19,47 @@ from driftwatch.functions.rows import with_row
 
 
 def exact_percentiles(
-    df: DataFrame, value: str, probs: Mapping[str, float], keys: Sequence[str] = (), slices: int = 200
+    df: DataFrame, value: str, probs: Mapping[str, float], keys: Sequence[str] = (), accuracy: int = 10_000
 ) -> DataFrame:
-    """One row per group of ``keys`` with one column per entry of ``probs``.
+    """One row per group of ``keys`` with one column per entry of ``probs``, as NumPy's default (linear) percentile.
 
-    Null and NaN values are ignored; a group with no values gets no row.
+    Null and NaN values are ignored; a group with no values gets no row. A bracket holds
+    about ``8 / accuracy`` of its group. Should a rank lie further outside, the job fails rather than guess.
     """
     keys, number = list(keys), F.col(value).cast("double")
     given = df.where(number.isNotNull() & ~F.isnan(number)).select(*keys, number.alias("_v"))
-    at = F.array(*[F.lit(i / slices) for i in range(1, slices)])
-    counts = given.groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
-    cuts = given.groupBy(*keys).agg(F.percentile_approx("_v", at, 5 * slices).alias("_cuts"), F.count("*").alias("_n"))
-    cut = counts.join(cuts, keys) if keys else with_row(counts, cuts)
-    cut = cut.withColumn("_slice", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))).drop("_cuts")
-
-    def wanted(p: float) -> tuple[Column, Column]:
-        low = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
-        return low, F.least(low + 1, F.col("_n") - 1)
-
-    ranks = {name: wanted(p) for name, p in probs.items()}
-    order = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = cut.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_in"), F.first("_n").alias("_n"))
-    totals = totals.withColumn("_before", F.coalesce(F.sum("_in").over(order), F.lit(0)))
-    holds = [(F.col("_before") <= r) & (r < F.col("_before") + F.col("_in")) for pair in ranks.values() for r in pair]
-    needed = totals.where(reduce(Column.__or__, holds)).select(*keys, "_slice", "_before")
-    inside = Window.partitionBy(*keys, "_slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = cut.join(needed, [*keys, "_slice"]).withColumn("_end", F.col("_before") + F.sum("_c").over(inside))
+    margin = 4 / accuracy  # the sketch is off by at most 1 / accuracy of the rows
+    at = [F.lit(min(max(p + side, 0.0), 1.0)) for p in probs.values() for side in (-margin, margin)]
+    cuts = given.groupBy(*keys).agg(F.percentile_approx("_v", F.array(*at), accuracy).alias("_cuts"), F.count("*").alias("_n"))
+    cut = given.join(cuts, keys) if keys else with_row(given, cuts)
+
+    v, ends = F.col("_v"), [(F.get("_cuts", F.lit(2 * i)), F.get("_cuts", F.lit(2 * i + 1))) for i in range(len(probs))]
+    zone = reduce(Column.__add__, [(v >= low).cast("int") + (v > high).cast("int") for low, high in ends])
+    inside = reduce(Column.__or__, [v.between(low, high) for low, high in ends])
+    # Zones don't overlap, so their smallest values put them and the values between in one order.
+    listed = cut.groupBy(*keys, zone.alias("_zone"), F.when(inside, v).alias("_held")).agg(
+        F.min("_v").alias("_v"), F.max("_v").alias("_top"), F.count("*").alias("_c"), F.first("_n").alias("_n")
+    )
+    order = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = listed.withColumn("_end", F.sum("_c").over(order)).withColumn("_start", F.col("_end") - F.col("_c"))
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")), F.col("_v")))
-
-    found = ranked.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        *[value_at(r).alias(f"_{side}_{name}") for name, pair in ranks.items() for side, r in zip("ab", pair, strict=True)],
-    )
+        outside = F.raise_error(F.lit("a percentile lies outside its bracket")).cast("double")
+        first = F.col("_held").isNotNull() | (F.col("_start") == rank)
+        known = F.when(first, F.col("_v")).when(F.col("_end") == rank + 1, F.col("_top")).otherwise(outside)
+        return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), known))
 
     def between(name: str, p: float) -> Column:
-        place, a, b = F.lit(float(p)) * (F.col("_n") - 1), F.col(f"_a_{name}"), F.col(f"_b_{name}")
+        place = F.lit(float(p)) * (F.col("_n") - 1)
+        a, b = F.col(f"_a_{name}"), F.col(f"_b_{name}")
         return (a + (place - F.floor(place)) * (b - a)).alias(name)
 
+    values = []
+    for name, p in probs.items():
+        low = F.floor(F.lit(float(p)) * (F.col("_n") - 1))
+        high = F.ceil(F.lit(float(p)) * (F.col("_n") - 1))
+        values += [value_at(low).alias(f"_a_{name}"), value_at(high).alias(f"_b_{name}")]
+    found = ranked.groupBy(*keys).agg(F.first("_n").alias("_n"), *values)
     return found.where(F.col("_n") > 0).select(*keys, *[between(name, p) for name, p in probs.items()])
 
 

@@ -64,3 +64,18 @@ SELECT asset_id, component_id, least(cycle_date, condition_date) AS target_date,
   least(cycle_date, condition_date) <= DATE '2026-03-09' + coalesce(horizon_days, 14) AS due
 FROM dates
 """
+
+DRAFT_WORK_ORDERS = f"""
+WITH due AS (
+  SELECT DISTINCT d.*, CASE WHEN p.criticality BETWEEN 1 AND 5 THEN p.criticality ELSE 3 END AS criticality
+  FROM ({MAINTENANCE_DATES}) d JOIN service_plans p USING (asset_id, component_id) WHERE due
+), health AS ({ASSET_HEALTH}),
+orders AS (
+  SELECT asset_id, greatest(min(target_date), DATE '2026-03-09')::DATE AS plan_date, list(component_id ORDER BY target_date, component_id) AS components,
+    first(reason ORDER BY target_date, component_id) AS reason, max(criticality)::INTEGER AS criticality
+  FROM due GROUP BY asset_id
+)
+SELECT asset_id, plan_date, components, reason, criticality, over_limit,
+  row_number() OVER (ORDER BY coalesce(over_limit, false) DESC, criticality DESC, plan_date, asset_id) AS priority
+FROM orders LEFT JOIN health USING (asset_id)
+"""

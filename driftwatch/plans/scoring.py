@@ -13,10 +13,11 @@ step (see ``driftwatch.model.train``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.functions.times import ntz
@@ -79,6 +80,16 @@ def scaled_readings(readings: DataFrame, cfg: ScoringConfig = ScoringConfig(), k
     return scaled.drop(*drop), scaler
 
 
+def scale_with(clean: DataFrame, stats: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """``clean`` rows imputed and scaled by statistics fitted before (one row, see ``prepare.batch_mean_and_scaler``)."""
+    cols = {}
+    for f in spec.features:
+        filled = F.coalesce(F.col(f), F.col(f"mean_{f}"))
+        cols[f] = F.coalesce((filled - F.col(f"fit_mean_{f}")) / F.col(f"fit_scale_{f}"), F.lit(0.0))
+    drop = [f"{p}_{f}" for f in spec.features for p in ("mean", "fit_mean", "fit_scale")]
+    return with_row(clean, stats).withColumns(cols).drop(*drop)
+
+
 def ordered(scaled: DataFrame, cfg: ScoringConfig = ScoringConfig(), keyed: bool = True) -> series.OrderedSeries:
     return series.order_series(scaled, cfg.spec, raw_order(cfg.spec), keyed=keyed)
 
@@ -156,6 +167,14 @@ def scored_columns(spec: SeriesSpec) -> list[str]:
     ]
 
 
+def no_windows(spark: SparkSession, columns: Sequence[str], device: str = "compressor_id") -> DataFrame:
+    """An empty frame of scored windows with the types that ``columns`` have in a full one."""
+    types = {device: "string", **dict.fromkeys(("start_datetime", "end_datetime"), "timestamp_ntz")}
+    types |= dict.fromkeys(("sequence_index", "window_number", "consecutive_count"), "bigint")
+    types |= dict.fromkeys(("is_anomaly_point", "triggered_anomaly", "decoder_added"), "boolean")
+    return spark.createDataFrame([], ", ".join(f"`{c}` {types.get(c, 'double')}" for c in columns))
+
+
 def indexed_baseline_windows(readings: DataFrame, cfg: ScoringConfig = ScoringConfig()):
     """Error windows with their sequence index, written once to the checkpoint
     folder because thresholds, the batch percentile and run counts all read them."""

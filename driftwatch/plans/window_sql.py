@@ -194,3 +194,37 @@ SELECT compressor_id, signal, sqrt(avg(x * x)) AS rms, var_samp(x) AS var,
   CASE WHEN var_pop(day) > 0 THEN regr_slope(x, day) END AS slope, sum(w * x) / sum(w) AS ewma
 FROM placed GROUP BY compressor_id, signal
 """
+
+ALARM_TUNING = over_scored("""
+WITH levels AS (
+  SELECT compressor_id, avg(reconstruction_error) AS mean, stddev_pop(reconstruction_error) AS std
+  FROM scored WHERE end_datetime < TIMESTAMP '2026-03-05 00:00:00' GROUP BY compressor_id
+), judged AS (
+  SELECT s.*, m, reconstruction_error > coalesce(mean + m * std, (SELECT quantile_cont(reconstruction_error, 0.95) FROM scored)) AS point
+  FROM scored s LEFT JOIN levels USING (compressor_id), (VALUES (1.0), (1.5), (2.0), (2.5), (3.0)) AS ms(m)
+), placed AS (
+  SELECT *, sequence_index - coalesce(max(CASE WHEN NOT point THEN sequence_index END) OVER (
+      PARTITION BY compressor_id, m ORDER BY sequence_index), min(sequence_index) OVER (PARTITION BY compressor_id, m) - 1) AS n
+  FROM judged
+), events AS (
+  SELECT m, k, compressor_id, trim(compressor_id, ' ') AS id, sequence_index - n AS run, count(*) AS windows, min(start_datetime) AS s, max(end_datetime) AS e
+  FROM placed, (VALUES (1), (2), (3), (5), (10)) AS ks(k) WHERE point AND n >= k GROUP BY ALL
+), faults AS (
+  SELECT fault_id, trim(compressor_id, ' ') AS id, started_at AS s, coalesce(ended_at, TIMESTAMP '9999-01-01') AS e FROM fault_log
+  WHERE compressor_id IS NOT NULL AND (ended_at IS NULL OR ended_at >= started_at)
+), observed AS (
+  SELECT * FROM faults f WHERE EXISTS (
+    SELECT 1 FROM scored w WHERE trim(w.compressor_id, ' ') = f.id AND w.start_datetime <= f.e AND w.end_datetime >= f.s)
+), counted AS (
+  SELECT m, k, sum(windows) AS triggered_windows, count(*) AS events,
+    count(*) FILTER (WHERE EXISTS (SELECT 1 FROM observed f WHERE f.id = v.id AND f.s <= v.e AND f.e >= v.s)) AS matched_events
+  FROM events v GROUP BY m, k
+), found AS (
+  SELECT m, k, count(DISTINCT fault_id) AS detected_faults FROM events v JOIN observed f ON f.id = v.id AND f.s <= v.e AND f.e >= v.s GROUP BY m, k
+)
+SELECT m::DOUBLE AS std_multiplier, k AS min_consecutive, coalesce(triggered_windows, 0)::BIGINT AS triggered_windows, coalesce(events, 0) AS events,
+  coalesce(matched_events, 0) AS matched_events, (SELECT count(*) FROM observed) AS faults, coalesce(detected_faults, 0) AS detected_faults,
+  matched_events / nullif(events, 0) AS precision, coalesce(detected_faults, 0) / nullif((SELECT count(*) FROM observed), 0) AS recall
+FROM (VALUES (1.0), (1.5), (2.0), (2.5), (3.0)) AS ms(m) CROSS JOIN (VALUES (1), (2), (3), (5), (10)) AS ks(k)
+  LEFT JOIN counted USING (m, k) LEFT JOIN found USING (m, k)
+""")

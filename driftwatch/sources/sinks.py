@@ -151,8 +151,7 @@ def write_flat_results(
         ntz(analysis_time).alias("analysis_timestamp"),
         *[zero(f"error_{f}").alias(f"error_{f}") for f in features],
     )
-    staged = materialize(out) if mode == "append" else out
-    staged.write.mode("append" if mode == "append" else "overwrite").parquet(path)
+    out.write.mode("append" if mode == "append" else "overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -21,7 +21,9 @@ def assert_frames_match(got: pd.DataFrame, exp: pd.DataFrame, keys=None, rtol=1e
         exp = exp.sort_values(keys, na_position="first").reset_index(drop=True)
     for c in exp.columns:
         a, b = got[c], exp[c]
-        if len(b) and isinstance(b.iloc[0], (list, np.ndarray)):
+        if len(b) and isinstance(b.iloc[0], (list, np.ndarray)) and all(isinstance(x, str) for v in b for x in v):
+            ok = np.array([list(x) == list(y) for x, y in zip(a, b, strict=True)])
+        elif len(b) and isinstance(b.iloc[0], (list, np.ndarray)):
             ok = np.array([len(x) == len(y) and np.allclose(x, y, rtol, atol) for x, y in zip(a, b, strict=True)])
         elif a.dtype.kind == "f" or b.dtype.kind == "f":
             ok = np.isclose(a.astype(float), b.astype(float), rtol=rtol, atol=atol, equal_nan=True)

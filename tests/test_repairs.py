@@ -43,7 +43,7 @@ def test_percentiles_with_one_value_in_most_rows(spark):
     values = [0.5] * 900 + [float(i % 37) for i in range(100)]
     frame = spark.createDataFrame([(i % 2, v) for i, v in enumerate(values)] + [(2, 4.0), (3, None)], "g int, e double")
     probs = {"p0": 0.0, "p50": 0.5, "p95": 0.95, "p100": 1.0}
-    got = {r.g: r for r in exact_percentiles(frame, "e", probs, ["g"], slices=10).collect()}
+    got = {r.g: r for r in exact_percentiles(frame, "e", probs, ["g"], accuracy=20).collect()}
     assert set(got) == {0, 1, 2}
     for g in (0, 1):
         assert [got[g][k] for k in probs] == pytest.approx(list(np.quantile(values[g::2], list(probs.values()))))

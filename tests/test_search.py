@@ -10,7 +10,8 @@ import pytest
 from driftwatch.operators.search import hybrid_search
 
 
-def test_fused_ranks_match_brute_force(spark):
+@pytest.mark.parametrize(("k", "c"), [(10, 60), (2, 1), (3, 5)])
+def test_fused_ranks_match_brute_force(spark, k, c):
     rng = random.Random(8)
     words = "seal vent gas Pump öl filter flow 42 valve".split()
     text = lambda n: " - ".join(rng.choices(words, k=n))
@@ -20,7 +21,7 @@ def test_fused_ranks_match_brute_force(spark):
     queries = [(1, "SEAL vent, seal", vector()), (2, None, vector()), (3, "pump?", None), (4, "nothing", None), (5, "öl", [None, 1.0, 0.0, 0.0])]
     got = hybrid_search(
         spark.createDataFrame(chunks, "chunk_id long, manual string, page int, text string, vector array<float>"),
-        spark.createDataFrame(queries, "query_id long, text string, vector array<float>"),
+        spark.createDataFrame(queries, "query_id long, text string, vector array<float>"), k, c,
     ).collect()
 
     split = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
@@ -31,16 +32,16 @@ def test_fused_ranks_match_brute_force(spark):
         by_word, by_vector = {}, {}
         for w in set(split(asked)):
             n = sum(w in t for t in texts.values())
-            for c, t in texts.items():
+            for x, t in texts.items():
                 if w in t:
                     tf = t.count(w)
                     idf = math.log(1 + (len(texts) - n + 0.5) / (n + 0.5))
-                    by_word[c] = by_word.get(c, 0) + idf * 2.2 * tf / (tf + 0.3 + 0.9 * len(t) / mean)
-        for c, *_, u in chunks:
+                    by_word[x] = by_word.get(x, 0) + idf * 2.2 * tf / (tf + 0.3 + 0.9 * len(t) / mean)
+        for x, *_, u in chunks:
             if v and u and None not in v and len(u) == len(v) and any(u) and any(v):
-                by_vector[c] = np.dot(u, v) / np.linalg.norm(u) / np.linalg.norm(v)
+                by_vector[x] = np.dot(u, v) / np.linalg.norm(u) / np.linalg.norm(v)
         ranks = [{c: i + 1 for i, c in enumerate(sorted(s, key=lambda c, s=s: (-round(s[c], 12), c)))} for s in (by_word, by_vector)]
-        fused = {c: sum(1 / (60 + r[c]) for r in ranks if c in r) for c in {*ranks[0], *ranks[1]}}
-        for i, c in enumerate(sorted(fused, key=lambda c: (-round(fused[c], 12), c))[:10]):
-            expected[query, i + 1] = (c, ranks[0].get(c), ranks[1].get(c), pytest.approx(fused[c]))
+        fused = {x: sum(1 / (c + r[x]) for r in ranks if x in r) for x in {*ranks[0], *ranks[1]}}
+        for i, x in enumerate(sorted(fused, key=lambda x: (-round(fused[x], 12), x))[:k]):
+            expected[query, i + 1] = (x, ranks[0].get(x), ranks[1].get(x), pytest.approx(fused[x]))
     assert {(r.query_id, r["rank"]): (r.chunk_id, r.keyword_rank, r.vector_rank, r.fused_score) for r in got} == expected

@@ -50,7 +50,7 @@ def test_percentiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     vals = rng.normal(size=25_000)
     big = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(vals)], "e double, g int")
-    got = {r.g: r.p for r in exact_percentiles(big, "e", {"p": 0.95}, keys=["g"], slices=20).collect()}
+    got = {r.g: r.p for r in exact_percentiles(big, "e", {"p": 0.95}, keys=["g"], accuracy=50).collect()}
     for g in range(3):
         assert got[g] == pytest.approx(np.percentile(vals[g::3], 95), rel=1e-12)
 

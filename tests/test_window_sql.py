@@ -37,6 +37,8 @@ CASES = [
     ("query_timeseries", asset_sql.ASSET_TIMESERIES, ["timestamp", "vibration_mm_s"]),
     ("asset_health", asset_sql.ASSET_HEALTH, ["asset_id"]),
     ("remaining_life", asset_sql.REMAINING_LIFE, ["asset_id", "component_id"]),
+    ("draft_work_orders", asset_sql.DRAFT_WORK_ORDERS, ["asset_id"]),
+    ("alarm_tuning", window_sql.ALARM_TUNING, ["std_multiplier", "min_consecutive"]),
     ("maintenance_dates", asset_sql.MAINTENANCE_DATES, ["asset_id", "component_id"]),
 ]
 
