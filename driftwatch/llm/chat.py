@@ -20,7 +20,7 @@ from driftwatch.llm.common import map_batches
 
 _CONTROL = re.compile(r"[\\<>]")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_PLAIN = r"((?:[^\\<>]|\\.)*)"
+_PLAIN = r"((?:[^\\<>]++|\\.)*+)"  # gives nothing back, so a long text needs no memory to match
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -72,6 +73,16 @@ def compute(df: DataFrame, keep: Sequence[str], column: str, function: Callable[
     return map_batches(df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, column])]), run, fields + results)
 
 
+def blocks(text: str | bytes, size: int) -> Iterator[tuple[int, int]]:
+    """Where to cut a long text into blocks of ``size`` or somewhat more: each ends at white space or at the end."""
+    space, at = re.compile(r"\s" if isinstance(text, str) else rb"\s"), 0
+    while at < len(text):
+        found = space.search(text, at + size)
+        end = found.start() if found else len(text)
+        yield at, end
+        at = end
+
+
 def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted codes and their counts, added up over ``parts``."""
     if len(parts) == 1:
@@ -88,8 +99,10 @@ def unit_hash(*cols: Column | str, seed: int = 0) -> Column:
 
 
 def row_hash(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
-    """128 bits of hash of a whole row, as text."""
-    given = [F.col(f"`{c}`") for c in (cols or df.columns)]
+    """128 bits of hash of a whole row, as text. Maps, which have no hash of their own, count by their JSON."""
+    given = [
+        F.to_json(F.struct(f"`{c}`")) if "map<" in df.schema[c].dataType.simpleString() else F.col(f"`{c}`") for c in (cols or df.columns)
+    ]
     return F.concat(*[F.hex(F.xxhash64(F.lit(seed), *given)) for seed in (1, 2)])
 
 

@@ -10,37 +10,41 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.llm.common import compute, map_batches, merge_counts, unit_hash, unpack
+from driftwatch.llm.common import blocks, compute, map_batches, merge_counts, unit_hash, unpack
 
 UNKNOWN = "und"
 LENGTH = 300
 BLOCK = 1 << 20
 _NO_LETTERS = re.compile(r"[\W\d_]+")
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def count_ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Sorted codes and counts of the 1- to 3-grams of a text's lower-cased words.
 
-    A word's edges count as a space. A code packs up to three code points of 21
-    bits. Long texts are counted in blocks, so memory follows the block.
+    A word's edges count as a space; a text without a letter has none. A code packs up to three code points of 21
+    bits. Long texts are counted in blocks of whole words, so memory follows the block.
     """
-    text, parts = text or "", []
-    for at in range(0, len(text), BLOCK):
-        words = _NO_LETTERS.sub(" ", text[at : at + BLOCK].lower()).strip()
+    text, parts, lettered = text or "", [], False
+    for at, end in blocks(text, BLOCK):
+        words = _NO_LETTERS.sub(" ", text[at:end].lower()).strip()
         if not words:
             continue
+        lettered = lettered or has_letter(words)
         one = np.frombuffer(f" {words} ".encode("utf-32-le"), "<u4").astype(np.int64)
         two = one[:-1] << 21 | one[1:]
         three = two[:-1] << 21 | one[2:]
         parts.append(np.unique(np.concatenate([one[one != 32], two, three[one[1:-1] != 32]]), return_counts=True))
-    return merge_counts(parts)
+    return merge_counts(parts if lettered else [])
 
 
 class Profiles:
@@ -110,15 +114,21 @@ def identify_languages(docs: DataFrame, profiles: Profiles, keep: list[str], tex
     return compute(docs, keep, text, profiles.identify, "lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text is in a known language, by profiles of its own labelled rows.
+def keep_identified(
+    docs: DataFrame, text: str = "text", lang: str = "lang", wanted: Collection[str] | None = None, lowest: float = 0.25
+) -> DataFrame:
+    """The rows of ``docs`` whose text is in a wanted language, by profiles of its own labelled rows.
 
-    Without labels no language is known, and every text with a letter stays.
+    ``wanted`` are all labels if left out. A text that scores under ``lowest`` is in none of the known languages:
+    most of its n-grams are foreign to the nearest profile. Columns and their order stay; ``lang`` becomes the language
+    found. Without labels no language is known, and every text with a letter stays as it is.
     """
     row = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
     profiles = learn_profiles(docs, text, lang)
     if not profiles.languages:
-        lettered = compute(row, ["row"], "text", lambda x: (bool(_LETTER.search(x or "")),), "lettered boolean")
+        lettered = compute(row, ["row"], "text", lambda x: (has_letter(x),), "lettered boolean")
         return unpack(lettered.where("lettered"), docs.columns)
-    found = identify_languages(row, profiles, ["row"])
-    return unpack(found.where(F.col("lang_pred") != UNKNOWN), docs.columns)
+    found = identify_languages(row, profiles, ["row"]).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= lowest))
+    if wanted is not None:
+        found = found.where(F.col("lang_pred").isin(*wanted))
+    return found.select(*[F.col("lang_pred").alias(c) if c.lower() == lang.lower() else F.col(f"row.`{c}`") for c in docs.columns])

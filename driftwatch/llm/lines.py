@@ -242,8 +242,14 @@ def drop_shared_lines(index: LineIndex, docs: DataFrame, keep: list[str], text:
     often = F.col("n") * 1000 >= total
     found = pairs.join(F.broadcast(shared.where(often)), KEY).union(pairs.join(shared.where(~often), KEY))
     found = found.groupBy("same").agg(F.collect_set(F.struct("high", "low")).alias("drop")).withColumnRenamed("same", "_same")
+    # Likewise a text with a thousandth of all rows is spread over parts, each with its own copy of the text's shared lines.
+    copies = lines.groupBy("same").agg(F.count("*").alias("n"))
+    many = copies.where(F.col("n") * 1000 >= lines.count()).where("n > 1").select(F.col("same").alias("_same"), F.lit(64).alias("_parts"))
+    found = found.join(F.broadcast(many), "_same", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)))
     kept = [F.col(f"`{c}`") for c in keep]
-    given = docs.select(F.struct(*kept).alias("row"), F.col(f"`{text}`").alias("text"), _same(text).alias("_same")).join(found, "_same", "left")
+    given = docs.select(F.struct(*kept).alias("row"), F.col(f"`{text}`").alias("text"), _same(text).alias("_same"))
+    part = F.pmod(F.monotonically_increasing_id(), F.coalesce("_parts", F.lit(1))).cast("int")
+    given = given.join(F.broadcast(many), "_same", "left").withColumn("_part", part).join(found.drop("_parts"), ["_same", "_part"], "left")
 
     def clean(work: dict) -> tuple[int, int, str]:
         drop = {(k["high"], k["low"]) for k in work["drop"] or ()}

@@ -3,8 +3,8 @@
 Every source spends its budget at its own pace: the documents of a source queue in
 shuffled order, and each finishes at the source's words so far divided by the
 source's target. Sources with a larger target advance more slowly in this virtual
-time, so a mix in the order of finish times keeps to the weights throughout, and at
-time 1 every source has given its target. A source may go round more than once.
+time, so a mix in the order of finish times keeps to the weights throughout. It ends where
+the words of all sources together reach the budget. A source may go round more than once.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftwatch.functions.rows import with_row
 from driftwatch.llm.common import row_hash, unit_hash, unpack
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -63,18 +64,38 @@ def _queue(
     queued = rows.join(starts.join(targets, "queue"), ["queue", "part"]).withColumn(
         "end", F.col("start") + F.sum("size").over(inside)
     )
-    middle = F.col("end") - F.col("size") / 2
-    rounds = F.floor((F.col("target") - middle) / F.greatest("source_size", F.lit(1))) + 1
-    return queued.withColumn("finish", F.when(F.col("target") > 0, F.col("end") / F.col("target")).otherwise(0.0)).withColumn(
-        "copies", F.greatest(F.lit(0), F.least(F.lit(repeats), rounds)).cast("int")
-    )
+    # A copy counts by the time of its middle word, so a source misses its target by about half a document.
+    pace = F.when(F.col("target") > 0, 1 / F.col("target"))
+    first = (F.col("end") - F.col("size") / 2) * pace
+    laps = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda lap: first + lap * F.col("source_size") * pace)
+    queued = queued.withColumn("finish", F.coalesce(F.col("end") * pace, F.lit(0.0))).withColumn("_laps", laps)
+    cut = _cut_time(queued, targets.agg(F.sum("target").alias("budget")), runs)
+    taken = F.size(F.filter("_laps", lambda t: t < F.col("cut")))
+    return with_row(queued, cut).withColumn("copies", F.coalesce(taken, F.lit(1))).drop("_laps", "cut")
+
+
+def _cut_time(queued: DataFrame, budget: DataFrame, runs: int) -> DataFrame:
+    """One row, ``cut``: the virtual time at which the mix of all sources reaches the budget.
+
+    Copies are sorted by time in slices of it. Slices are summed up first, and only
+    the one in which the budget is reached is put in order.
+    """
+    copies = queued.select("size", F.explode("_laps").alias("time")).where("size > 0")
+    copies = copies.withColumn("slice", F.floor(F.col("time") * runs))
+    slices = copies.groupBy("slice").agg(F.sum("size").alias("words"))
+    before = F.coalesce(F.sum("words").over(Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    crossed = with_row(slices.withColumn("before", before), budget).where("before < budget and before + words >= budget")
+    inside = F.sum("size").over(Window.partitionBy("slice").orderBy("time"))
+    last = copies.join(F.broadcast(crossed), "slice").withColumn("sum", F.col("before") + inside).where("sum >= budget")
+    # Without a crossing every copy fits.
+    return last.agg(F.coalesce(F.min("time"), F.lit(float("inf"))).alias("cut"))
 
 
 def schedule(docs: DataFrame, source: str = "source", size: str = "size", seed: int = 1, **how) -> DataFrame:
     """``docs`` with source_size, target, ``finish`` (the first copy's time) and ``copies``.
 
-    A copy is in the mix if its middle word comes before virtual time 1, so a
-    source misses its target by half a document at most. A document's place in
+    A copy is in the mix if its middle word comes before the time at which all sources together
+    reach the budget. A document's place in
     its source's queue comes from a hash of the whole row, so reruns agree.
     Queues are cut into runs that are summed by themselves, each starting where
     the ones before it end: no task walks a whole source. Sources go by code

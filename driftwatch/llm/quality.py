@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.llm.common import compute, map_batches, merge_counts, unit_hash
+from driftwatch.llm.common import blocks, compute, map_batches, merge_counts, unit_hash
 
 _WORDS = re.compile(rb"[A-Za-z0-9_\x80-\xff]+|[^A-Za-z0-9_\x80-\xff\s]+")
 BLOCK = 1 << 22
@@ -41,15 +41,21 @@ def features(text: str | None, bits: int) -> tuple[np.ndarray, np.ndarray]:
     A word that repeats the one before it counts as one common sign, so that
     repetition looks alike whatever the word. Weight 0 is the intercept.
     """
-    text, parts = (text or "").encode(), []
-    for at in range(0, len(text), BLOCK):
-        ids = np.fromiter(map(crc32, _WORDS.findall(text, at, at + BLOCK)), dtype=np.uint64)
-        if not len(ids):
+    text, parts, before = (text or "").encode(), [], None
+    for at, end in blocks(text, BLOCK):
+        given = np.fromiter(map(crc32, _WORDS.findall(text, at, end)), dtype=np.uint64)
+        if not len(given):
             continue
-        ids[1:][ids[1:] == ids[:-1]] = 1
+        if before:  # the last word of the block before makes a pair with the first one here
+            given = np.append(np.uint64(before[0]), given)
+        ids = given.copy()
+        ids[1:][given[1:] == given[:-1]] = 1
+        if before:
+            ids[0] = before[1]
         pairs = (ids[:-1] * np.uint64(0x9E3779B97F4A7C15) + ids[1:] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(20)
-        slots = np.concatenate([ids, pairs]) % np.uint64((1 << bits) - 1) + np.uint64(1)
+        slots = np.concatenate([ids[1:] if before else ids, pairs]) % np.uint64((1 << bits) - 1) + np.uint64(1)
         parts.append(np.unique(slots.astype(np.int64), return_counts=True))
+        before = given[-1], ids[-1]
     if not parts:
         return np.zeros(1, np.int64), np.ones(1)
     where, counts = merge_counts(parts)

@@ -9,7 +9,9 @@ leave the text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +36,12 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, str]]:
     text = text or ""
     found = [(m.start(), 0, m.end(), m[1]) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [(m.start(), k, m.end(), m[0]) for k, p in ((1, _ACCESS), (2, _HEX)) for m in p.finditer(text)]
+    found.sort()
+    starts, ends = [f[0] for f in found], list(accumulate((f[2] for f in found), max))
     for m in _OTHER.finditer(text):
         mixed = all(re.search(p, m[0]) for p in ("[0-9]", "[a-z]", "[A-Z]"))
-        if mixed and not any(s < m.end() and m.start() < e for s, _, e, _ in found):
+        before = bisect_left(starts, m.end())  # the spans that start before this one ends
+        if mixed and not (before and ends[before - 1] > m.start()):
             found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 

@@ -8,6 +8,7 @@ filters on any of them can skip most shards by their minimum and maximum.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -90,3 +91,14 @@ def shard_rows(docs: DataFrame, by: Sequence[str], shards: int = 16, bits: int =
     ranked = ranked.withColumn("shard", F.floor(F.col("rank") * shards / F.col("total")).cast("int"))
     slot = F.col("rank") - F.ceil(F.col("shard") * F.col("total") / shards)
     return unpack(ranked, docs.columns, "shard", slot.cast("bigint").alias("slot"))
+
+
+def one_shard_a_file(placed: DataFrame, total: int, shards: int = 16, rows: int = 1_000_000) -> DataFrame:
+    """``placed`` (see ``shard_rows``; ``total`` rows) so that each file written from it holds one shard only, by slot.
+
+    A shard of more than ``rows`` rows is cut into files of consecutive slots. A reader that filters on a column of
+    the curve then skips most files by their minimum and maximum.
+    """
+    files = max(1, math.ceil(total / shards / rows))
+    at = F.col("shard") * files + F.least(F.floor(F.col("slot") / rows), F.lit(files - 1))
+    return placed.repartitionById(shards * files, at.cast("int")).sortWithinPartitions("shard", "slot")

@@ -108,10 +108,10 @@ def test_languages_are_told_apart_and_odd_texts_are_defined(table):
     known = table([*rows, (900, None, "en"), (901, "", None)], "doc_id int, text string, lang string")
     profiles = language.learn_profiles(known)
     asked = [(i, " ".join(word(k) for _ in range(30)).upper(), k) for i, k in enumerate(list(sounds) * 10)]
-    odd = [(100, None, "x"), (101, "", None), (102, "123 !?", None), (103, "漢", None)]
+    odd = [(100, None, "x"), (101, "", None), (102, "123 !?", None), (103, "漢", None), (104, "1½ ² Ⅷ", None)]
     got = {r.doc_id: r for r in language.identify_languages(table([*asked, *odd], "doc_id int, text string, lang_pred string"), profiles, ["doc_id", "lang_pred"]).collect()}
     assert all(got[i].lang_pred == k and 0 < got[i].score <= 1 for i, _, k in asked)
-    assert [got[i].lang_pred for i in (100, 101, 102)] == ["und"] * 3 and got[103].lang_pred in sounds
+    assert [got[i].lang_pred for i in (100, 101, 102, 104)] == ["und"] * 4 and got[103].lang_pred in sounds
     kept = language.keep_identified(known)
     assert kept.columns == known.columns and kept.count() == len(rows)
     assert language.keep_identified(known.limit(0)).count() == 0
@@ -124,12 +124,8 @@ def test_unlabelled_texts_stay_if_they_have_a_letter(table):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 1, 2]
 
 
-def test_long_texts_count_the_same_in_blocks(monkeypatch):
+def test_fingerprints_of_long_texts_in_blocks(monkeypatch):
     text = "Une phrase, puis une autre. " * 50
-    whole = language.count_ngrams(text)
-    monkeypatch.setattr(language, "BLOCK", 28 * 7)
-    parts = language.count_ngrams(text)
-    assert (whole[0] == np.union1d(whole[0], parts[0])).all() and abs(whole[1].sum() - parts[1].sum()) < 60
     monkeypatch.setattr(simhash, "BLOCK", 5)
     assert simhash.fingerprint(text) % 2**64 == fingerprint(text)
 
@@ -306,3 +302,32 @@ def test_copied_texts_keep_their_secrets_live_and_wide_examples_do_not(table):
     found = secrets.scan_secrets(table(rows, "doc_id int, text string, source string"), ["doc_id"]).collect()
     got = {(r.doc_id // 100 if r.doc_id >= 100 else 0, len(r.live), len(r.spans), r.repositories) for r in found}
     assert len(found) == len(rows) and got == {(0, 1, 1, 1), (1, 0, 0, 25), (2, 0, 0, 5), (3, 1, 1, 2)}
+
+
+def test_long_texts_take_time_in_proportion():
+    """Each of these took minutes or gigabytes when every part was compared with all before it."""
+    tokens = " ".join(f"Ab{i:020d}" for i in range(50_000))
+    assert [s[1] for s in secrets.find_spans(tokens + " password=" + "x" * 12)] == [2] * 50_000 + [0]
+    text = "x\\<" * 3_000_000
+    formatted = f"<turn user>{chat.escape(text)}</turn>\n"
+    assert chat.Template().turn().fullmatch(formatted)[2] == chat.escape(text)
+
+
+def test_blocks_end_at_white_space(monkeypatch):
+    """Cutting a long text into blocks changes no count, whatever the block."""
+    rng = random.Random(1)
+    text = " ".join(rng.choices(["Ab", "ünd", "x", "x", "½", "!!", "c3"], k=2000))
+    whole = language.count_ngrams(text), quality.features(text, 12)
+    for size in (1, 7, 1000):
+        monkeypatch.setattr(language, "BLOCK", size)
+        monkeypatch.setattr(quality, "BLOCK", size)
+        for a, b in zip(whole, (language.count_ngrams(text), quality.features(text, 12)), strict=True):
+            assert np.array_equal(a[0], b[0]) and np.array_equal(a[1], b[1])
+
+
+def test_columns_of_maps(table):
+    rows = [(i, "some words here", "s", {"k": i % 2, "j": None}) for i in range(6)] + [(9, None, None, None)]
+    docs = table(rows, "doc_id bigint, text string, source string, extra map<string,int>")
+    assert mixing.mix_sources(docs).columns == docs.columns
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [0, 9]
+    assert sharding.shard_rows(docs, ["source"]).count() == 7
