@@ -13,13 +13,13 @@ from driftwatch.llm.common import Scratch
 from driftwatch.llm.contamination import drop_contaminated
 from driftwatch.llm.language import keep_identified
 from driftwatch.llm.mixing import mix_sources
-from driftwatch.llm.sharding import shard_rows
+from driftwatch.llm.sharding import one_shard_a_file, shard_rows
 from driftwatch.llm.simhash import drop_near_duplicates
 from driftwatch.session import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language."""
+    """Documents in a known language, labelled with the language found."""
     return keep_identified(docs)
 
 
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their shard and slot along a curve over source, language and size."""
-    return shard_rows(docs, ["source", "lang", "n_chars"])
+    """Documents with their shard and slot along a curve over source, language and size; a file holds one shard."""
+    return one_shard_a_file(shard_rows(docs, ["source", "lang", "n_chars"]), docs.count())
 
 
 STAGES = [
