@@ -1,13 +1,14 @@
 """Benchmark decontamination: documents that contain passages of test items.
 
 Texts become lower-case words. Every window of 13 words of a test item goes into a
-hash set, which is sent to all tasks; documents are scanned window by window, and
-windows whose hash is in the set are compared word by word. All of it is built-in
-expressions.
+hash set of bounded size, which is sent to all tasks; documents are scanned window by
+window, once however large the benchmark is, and windows whose hash is in the set are
+compared word by word. All of it is built-in expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -37,68 +38,69 @@ def item_windows(items: DataFrame, id: str, text: str, window: int) -> DataFrame
     return rows.select("item", "n", F.array_join(F.slice("w", F.col("at"), F.col("n")), " ").alias("gram")).distinct()
 
 
-def _hash_set(grams: DataFrame, part: int, parts: int) -> dict[int, tuple[set[int], set[int]]]:
-    """By the windows' length: the hashes of their first words and of all their words, for one of ``parts`` even parts."""
-    split = grams.select("n", F.split("gram", " ").alias("w"))
-    hashed = split.select("n", F.xxhash64(*[F.get("w", F.lit(i)) for i in range(LEAD)]).alias("lead"), F.xxhash64("w").alias("all"))
-    found: dict[int, tuple[set[int], set[int]]] = {}
-    for r in hashed.where(F.pmod("all", F.lit(parts)) == part).toLocalIterator():
-        leads, every = found.setdefault(r["n"], (set(), set()))
-        leads.add(r["lead"])
-        every.add(r["all"])
-    return found
+def _hash_set(hashes: DataFrame, slots: int) -> bytearray:
+    """``slots`` bytes: 1 where a hash of the one column falls, else 0."""
+    found = hashes.select(F.pmod(hashes.columns[0], F.lit(slots)).alias("slot")).distinct()
+    marks = bytearray(slots)
+    for r in found.groupBy(F.shiftright("slot", 12)).agg(F.collect_list("slot").alias("slots")).toLocalIterator():
+        for slot in r["slots"]:
+            marks[slot] = 1
+    return marks
+
+
+def _holds(marks: bytearray, hashed: Column) -> Column:
+    slot = F.pmod(hashed, F.lit(len(marks))).cast("int")
+    return F.substring(F.lit(marks), slot + 1, F.lit(1)) == F.lit(bytearray(b"\x01"))
+
 
+def _lead(word: Callable[[int], Column], n: int) -> Column:
+    return F.xxhash64(F.lit(n), *[word(k) if k < n else F.lit(None).cast("string") for k in range(LEAD)])
 
-def _scan(w: Column, found: dict[int, tuple[set[int], set[int]]]) -> Column:
+
+def _scan(w: Column, lengths: list[int], leads: bytearray, every: bytearray) -> Column:
     """The number of words ``w`` and (at, n, gram) of the windows whose hash is in the set.
 
     Hashing a few words rules out most windows; only the others are hashed in full.
     """
 
-    def hits(n: int, leads: set[int], every: set[int]) -> Column:
+    def hits(n: int) -> Column:
         last = F.size(w) - n + 1
         starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-        first = lambda i: [F.get(w, i + k - 1) if k < n else F.lit(None).cast("string") for k in range(LEAD)]
-        likely = F.filter(starts, lambda i: F.xxhash64(*first(i)).isin(leads))
-        known = F.filter(likely, lambda i: F.xxhash64(F.slice(w, i, n)).isin(every))
+        likely = F.filter(starts, lambda i: _holds(leads, _lead(lambda k: F.get(w, i + k - 1), n)))
+        known = F.filter(likely, lambda i: _holds(every, F.xxhash64(F.slice(w, i, n))))
         return F.transform(known, lambda i: F.struct(i.alias("at"), F.lit(n).alias("n"), F.array_join(F.slice(w, i, n), " ").alias("gram")))
 
     none = F.array().cast("array<struct<at:int,n:int,gram:string>>")
-    return F.struct(F.size(w).alias("n_words"), F.concat(none, *[hits(n, *hashes) for n, hashes in sorted(found.items())]).alias("hits"))
+    return F.struct(F.size(w).alias("n_words"), F.concat(none, *[hits(n) for n in lengths]).alias("hits"))
 
 
 def find_contamination(
     docs: DataFrame, items: DataFrame, keep: list[str], text: str = "text", item_id: str = "item_id", item_text: str = "text",
-    window: int = 13, one_in: int = 20, most: int = 50_000,
+    window: int = 13, one_in: int = 20, most: int = 1 << 23,
 ) -> DataFrame:
     """Per row: the columns ``keep``, n_words, n_hit, item_ids and ``contaminated``.
 
     A word is hit if it is in any occurrence of a test window, and a document is
     contaminated if at least one in ``one_in`` of its words is. ``item_ids`` are those
-    with such windows, as sorted text. Null texts have no words. ``most`` bounds
-    the hash set that tasks hold at once: a larger benchmark is scanned for in
-    several passes over the texts, each written before the next, with the same result.
+    with such windows, as sorted text. Null texts have no words. The hash set has 32 bytes for
+    each window but at most ``most``; a fuller one lets more windows through to the exact
+    comparison, which decides.
     """
     scratch = Scratch(docs.sparkSession, "contamination")
     grams = scratch.save(item_windows(items, item_id, item_text, window), "windows")
-    parts = max(1, -(-grams.count() // most))
-
-    def scan(part: int) -> Column:
-        found = _hash_set(grams, part, parts)
-        # As a variable of the outer function, the words are split off once per text and not again for each window.
-        return F.get(F.transform(F.array(words("text")), lambda w: _scan(w, found)), F.lit(0)).alias("scan")
+    slots = min(most, max(1 << 12, 32 * grams.count()))
+    split = grams.select("n", F.split("gram", " ").alias("w"))
+    lengths = sorted(r["n"] for r in split.select("n").distinct().collect())
+    lead = [F.when(F.col("n") == n, _lead(lambda k: F.get("w", F.lit(k)), n)) for n in lengths]
+    leads = _hash_set(split.select(F.coalesce(*lead, F.lit(0))), slots)
+    every = _hash_set(split.select(F.xxhash64("w")), slots)
 
     given = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{text}`").alias("text"))
-    again = ["text"] if parts > 1 else []
+    # As a variable of the outer function, the words are split off once per text and not again for each window.
+    scan = F.get(F.transform(F.array(words("text")), lambda w: _scan(w, lengths, leads, every)), F.lit(0)).alias("scan")
     # The id numbers written rows, so it stays the same whenever they are read.
-    rows = given.select("row", *again, scan(0)).select("row", *again, "scan.*", F.monotonically_increasing_id().alias("id"))
-    rows = scratch.save(rows, "hits")
+    rows = scratch.save(given.select("row", scan).select("row", "scan.*", F.monotonically_increasing_id().alias("id")), "hits")
     hits = rows.where(F.size("hits") > 0).select("id", F.explode("hits").alias("hit"))
-    if parts > 1:
-        for part in range(1, parts):
-            more = rows.select("id", scan(part)).select("id", F.explode("scan.hits").alias("hit"))
-            scratch.save(more, f"more/part={part}")
-        hits = hits.union(docs.sparkSession.read.schema(hits.schema).parquet(f"{scratch.root}/more").select("id", "hit"))
     hits = hits.select("id", "hit.*")
     true = hits.join(grams, ["n", "gram"])
     covered = true.select("id", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("word")).distinct()

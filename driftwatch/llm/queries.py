@@ -50,7 +50,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", "lang", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
     )
-    placed = sharding.shard_rows(Scratch(spark, "shards").save(docs, "sizes"), ["source", "lang", "size"])
+    sizes = Scratch(spark, "shards").save(docs, "sizes")
+    placed = sharding.one_shard_a_file(sharding.shard_rows(sizes, ["source", "lang", "size"]), sizes.count())
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

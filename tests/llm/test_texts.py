@@ -220,20 +220,14 @@ def test_contamination_matches_a_scan_of_every_window(docs, rows, table, most):
         assert Counter(r.doc_id for r in kept.collect()) == Counter(e[0] for e in expected if not e[4])
 
 
-def test_a_large_benchmark_is_scanned_for_in_bounded_passes(table, monkeypatch):
-    hashes, scan = [], contamination._scan
-
-    def counted(w, found):
-        column = scan(w, found)
-        hashes.append(len(set(re.findall(r"\d{12,}", str(column)))))
-        return column
-
-    monkeypatch.setattr(contamination, "_scan", counted)
-    text = " ".join(f"w{i}" for i in range(112))  # 100 windows
+def test_a_large_benchmark_takes_one_scan(table, monkeypatch):
+    scans, scan = [], contamination._scan
+    monkeypatch.setattr(contamination, "_scan", lambda *given: scans.append(given) or scan(*given))
+    text = " ".join(f"w{i}" for i in range(30_012))  # 30,000 windows
     docs = table([(1, text), (2, "w1 w2"), (3, None)], "doc_id int, text string")
-    got = contamination.find_contamination(docs, table([(1, text)], "item_id int, text string"), ["doc_id"], most=35).collect()
-    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in got) == [(1, 112, 112), (2, 2, 0), (3, 0, 0)]
-    assert len(hashes) == 3 and all(0 < n < 130 for n in hashes)
+    got = contamination.find_contamination(docs, table([(1, text)], "item_id int, text string"), ["doc_id"], most=1 << 16).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in got) == [(1, 30_012, 30_012), (2, 2, 0), (3, 0, 0)]
+    assert len(scans) == 1 and len(scans[0][-1]) == 1 << 16
 
 
 def test_quality_is_learned_and_odd_texts_are_scored(table):
