@@ -7,6 +7,7 @@ They fix the parameters a scheduled run uses (cutoff 2026-03-05, ``L = 10``,
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -565,6 +566,14 @@ def token_budget(spark: SparkSession, folder: str) -> DataFrame:
     return text.token_budget(read_table(spark, folder, "assistant_replies"))
 
 
+def exact_token_budget(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """As ``token_budget``, counted by a tokenizer file; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    from driftwatch.functions import text
+
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return text.token_budget(read_table(spark, folder, "assistant_replies"), tokenizer=tokenizer)
+
+
 def keyword_filter(spark: SparkSession, folder: str) -> DataFrame:
     from driftwatch.functions import text
 

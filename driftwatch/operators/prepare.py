@@ -213,7 +213,7 @@ def one_hot_devices(
     df: DataFrame, codes: DataFrame, vocabulary_size: int, device: str = "compressor_id"
 ) -> DataFrame:
     """Replace the device column by a 0/1 indicator array over a saved vocabulary."""
-    joined = df.join(F.broadcast(codes.select(device, "code")), on=device, how="left")
+    joined = df.join(codes.select(device, "code"), on=device, how="left")
     ind = F.transform(
         F.sequence(F.lit(0), F.lit(vocabulary_size - 1)),
         lambda i: F.when(i == F.col("code"), F.lit(1.0)).otherwise(F.lit(0.0)),

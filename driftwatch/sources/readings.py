@@ -112,11 +112,32 @@ def scan_table(
     return df
 
 
+def required_columns(df: DataFrame) -> set[str]:
+    """Columns that every Parquet file under ``df`` declares as never null, which Spark itself doesn't tell.
+
+    Reads footers, and stops at the first file after which no such column is left: mostly the first of all.
+    """
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    parquet, left = jvm.org.apache.parquet.hadoop, None
+    for file in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, conf))
+        schema = reader.getFooter().getFileMetaData().getSchema()
+        reader.close()
+        declared = [schema.getType(i) for i in range(schema.getFieldCount())]
+        required = {t.getName() for t in declared if str(t.getRepetition()) == "REQUIRED"}
+        left = required if left is None else left & required
+        if not left:
+            break
+    return left or set()
+
+
 def profile_table(spark: SparkSession, df: DataFrame, time: str = "datetime") -> DataFrame:
-    """One row per column (position, name, Spark type, nullability) with the
-    table's row count and time range on every row."""
+    """One row per column (position, name, Spark type, nullability as the Parquet files declare it)
+    with the table's row count and time range on every row."""
+    required = required_columns(df)
     meta = spark.createDataFrame(
-        [(i, f.name, f.dataType.simpleString(), bool(f.nullable)) for i, f in enumerate(df.schema.fields)],
+        [(i, f.name, f.dataType.simpleString(), f.name not in required) for i, f in enumerate(df.schema.fields)],
         "position int, column_name string, data_type string, nullable boolean",
     )
     stats = df.agg(

@@ -1,5 +1,6 @@
 """Text jobs and keyed state on rows built by the tests."""
 
+import json
 from datetime import datetime
 
 from driftwatch.functions import text
@@ -33,6 +34,21 @@ def test_token_budget_example(spark):
     assert got[3].over_budget is True
 
 
+def test_tokens_by_byte_pairs(spark, tmp_path):
+    """Two merges: "a b" and then "ab c"; everything else is single bytes."""
+    letters = {c: i for i, c in enumerate("abcdĠ")}
+    model = {"type": "BPE", "vocab": letters | {"ab": 5, "abc": 6}, "merges": [["a", "b"], ["ab", "c"]]}
+    model |= {"dropout": None, "unk_token": None, "continuing_subword_prefix": None, "end_of_word_suffix": None, "fuse_unk": False, "byte_fallback": False}
+    split = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": True}
+    path = tmp_path / "merges.json"
+    path.write_text(json.dumps({"version": "1.0", "added_tokens": [], "normalizer": None, "pre_tokenizer": split, "post_processor": None, "decoder": None, "model": model}))
+    rows = [(1, "abc"), (2, "abd"), (3, "ab abcabc"), (4, None), (5, ""), (6, "cab " * 2000)]
+    got = {r.reply_id: r for r in text.token_budget(spark.createDataFrame(rows, "reply_id long, text string"), tokenizer=str(path)).collect()}
+    # "cab" is c+ab; " cab" has its space as a token too, and the last space stands alone.
+    assert {i: r.tokens for i, r in got.items()} == {1: 1, 2: 2, 3: 1 + 3, 4: 0, 5: 0, 6: 2 + 3 * 1999 + 1}
+    assert all(r.exact for r in got.values()) and not got[6].over_budget
+
+
 def test_keyword_filter_is_literal_and_case_sensitive(spark):
     rows = [(1, "the vent"), (2, "Vent"), (3, None), (4, "v.nt")]
     got = [r.reply_id for r in text.keyword_filter(spark.createDataFrame(rows, "reply_id long, text string"), "vent").collect()]
