@@ -46,6 +46,16 @@ filled AS (SELECT {_each("coalesce({f}, avg({f}) OVER ()) AS {f}")} FROM numbers
     for i, f in enumerate(SENSOR_FEATURES)
 )
 
+# Rows without a device are left out, as in scoring.
+APPLY_SCALER = f"""
+WITH fit AS ({FIT_SCALER}),
+kept AS ({_NUMBERS} WHERE compressor_id IS NOT NULL),
+imputed AS (SELECT datetime, compressor_id, {_each("coalesce({f}, avg({f}) OVER ()) AS {f}")} FROM kept)
+SELECT datetime, compressor_id,
+  {_each("coalesce(({f} - (SELECT mean FROM fit WHERE feature = '{f}')) / (SELECT scale FROM fit WHERE feature = '{f}'), 0) AS {f}")}
+FROM imputed
+"""
+
 ONE_HOT_DEVICES = f"""
 WITH known AS (SELECT list(DISTINCT compressor_id ORDER BY compressor_id) AS ids FROM sensor_readings WHERE compressor_id IS NOT NULL)
 SELECT datetime, {_each('{f}')},

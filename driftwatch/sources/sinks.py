@@ -163,13 +163,13 @@ def clean_name(name: str) -> str:
 def clean_frame(df: DataFrame) -> DataFrame:
     """First of duplicate names kept, names cleaned, doubles finite (NaN and
     infinities to 0, null kept) and booleans as 0/1 ints."""
-    seen: set[str] = set()
+    first = {name: i for i, name in reversed(list(enumerate(df.columns)))}
+    placed = df.toDF(*[f"_{i}" for i in range(len(df.columns))])  # a repeated name can't be selected
     cols = []
     for i, f in enumerate(df.schema.fields):
-        if f.name in seen:
+        if first[f.name] != i:
             continue
-        seen.add(f.name)
-        c = F.col(f"`{f.name}`") if df.columns.count(f.name) == 1 else df[i]
+        c = F.col(f"_{i}")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c.isNull(), F.lit(None).cast("double")).when(
                 F.isnan(c) | (F.abs(c) == F.lit(math.inf)), F.lit(0.0)
@@ -177,7 +177,7 @@ def clean_frame(df: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.BooleanType):
             c = c.cast("int")
         cols.append(c.alias(clean_name(f.name)))
-    return df.select(*cols)
+    return placed.select(*cols)
 
 
 def export_results(df: DataFrame, root: str, table_name: str, mode: str = "replace") -> DataFrame:

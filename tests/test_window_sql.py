@@ -20,6 +20,7 @@ CASES = [
     ("align_features", window_sql.ALIGN_FEATURES, ROW),
     ("impute_mean", window_sql.IMPUTE_MEAN, ROW),
     ("fit_scaler", window_sql.FIT_SCALER, ["position"]),
+    ("apply_scaler", window_sql.APPLY_SCALER, ROW),
     ("one_hot_devices", window_sql.ONE_HOT_DEVICES, ["datetime", *SENSOR_FEATURES]),
     ("sliding_windows", window_sql.SLIDING_WINDOWS, ["compressor_id", "window_number"]),
     ("validation_split", window_sql.VALIDATION_SPLIT, ["compressor_id", "window_number"]),
