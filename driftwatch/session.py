@@ -10,6 +10,7 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _SHIPPED: set[str] = set()
+_STAGED: list[str] = []
 
 
 def build_session(master: str = "local[*]", app: str = "driftwatch", shuffle_partitions: int = 8) -> SparkSession:
@@ -87,10 +88,21 @@ def materialize(df):
     """
     spark = df.sparkSession
     path = run_folder(spark, "stage")
+    _STAGED.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def drop_staged(spark) -> None:
+    """Remove the tables that ``materialize`` wrote in this process.
+
+    For the end of a job: frames that read them can't be used any more.
+    """
+    while _STAGED:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str):
     """One Parquet table of a data folder."""
     return spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet"))

@@ -15,13 +15,14 @@ import os
 import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftwatch.functions.times import ntz
-from driftwatch.session import materialize
+from driftwatch.session import checkpoint_root, run_folder
 
 PREDICTION_FIELDS = (
     "sequence_index",
@@ -229,14 +230,22 @@ def apply_retention(
     """Remove rows with ``processed_at < now - days_to_keep`` from every listed
     result table. The flat results table is never passed here.
 
-    A table is rewritten only when it holds expired rows; kept rows are first
-    staged in the checkpoint folder, so the rewrite never reads the path it
-    overwrites. Returns the number of prediction rows removed.
+    A table is rewritten only when it holds expired rows. Kept rows are first staged in the
+    checkpoint folder and noted there, so a job that stops while it rewrites a
+    table loses nothing: the next call finishes from the staged rows. Returns the number of
+    prediction rows removed.
     """
     cutoff = ntz(now - timedelta(days=days_to_keep))
     partitions = partitions or {}
     deleted = 0
     for name, path in tables.items():
+        parts, notes = list(partitions.get(name, ())), f"{checkpoint_root(spark)}/retention/{sha256(path.encode()).hexdigest()[:16]}"
+        note = lambda staged, done, at=notes: spark.createDataFrame([(staged, done)], "staged string, done boolean").write.mode("append").parquet(at)
+        if path_exists(spark, notes):
+            open_ = spark.read.parquet(notes).groupBy("staged").agg(F.max("done").alias("done")).where("not done").collect()
+            for r in open_:  # at most one: a call finishes what is open before it starts anew
+                _rewrite(spark.read.parquet(r["staged"]), path, parts)
+                note(r["staged"], True)
         if not path_exists(spark, path):
             continue
         df = spark.read.parquet(path)
@@ -245,15 +254,19 @@ def apply_retention(
             deleted = n_old
         if n_old == 0:
             continue
-        kept = materialize(df.where(F.col("processed_at") >= cutoff))
-        w = kept.write.mode("overwrite")
-        parts = list(partitions.get(name, ()))
-        if parts:
-            w = w.partitionBy(*parts)
-        w.parquet(path)
+        staged = run_folder(spark, "kept")
+        df.where(F.col("processed_at") >= cutoff).write.parquet(staged)
+        note(staged, False)
+        _rewrite(spark.read.parquet(staged), path, parts)
+        note(staged, True)
     return spark.createDataFrame([(deleted,)], "predictions_deleted bigint")
 
 
+def _rewrite(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    writer = rows.write.mode("overwrite")
+    (writer.partitionBy(*partitions) if partitions else writer).parquet(path)
+
+
 def save_bundle(parts: Mapping[str, DataFrame], folder: str) -> None:
     """Write each part of a model bundle as its own table."""
     for name, df in parts.items():

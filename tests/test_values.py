@@ -104,6 +104,26 @@ def test_exports(spark, scored, tmp_path):
     assert sorted((r["sequence_index"], r["end_datetime"], r["error_q"]) for r in rows)[0] == ("0", "2026-03-05T01:00:00.000000", "")
 
 
+def test_retention_survives_a_stop_while_it_rewrites(spark, scored, tmp_path, monkeypatch):
+    path, parts = str(tmp_path / "predictions"), {"predictions": ("processed_date", "batch_id")}
+    for day in range(1, 6):
+        sinks.write_predictions(scored, path, f"b{day}", datetime(2026, 3, day), FEATURES)
+    clean = lambda: sinks.apply_retention(spark, {"predictions": path, "none": str(tmp_path / "none")}, datetime(2026, 3, 10), 7, parts)
+
+    def lose(rows, path, partitions):
+        rewrite(rows.limit(1), path, partitions)
+        raise OSError("lost")
+
+    rewrite = sinks._rewrite
+    monkeypatch.setattr(sinks, "_rewrite", lose)
+    with pytest.raises(OSError, match="lost"):
+        clean()
+    assert spark.read.parquet(path).count() == 1
+    monkeypatch.setattr(sinks, "_rewrite", rewrite)
+    assert clean().first()[0] == 0
+    assert sorted(r.batch_id for r in spark.read.parquet(path).collect()) == sorted(["b3", "b4", "b5"] * 5)  # the cutoff itself stays
+
+
 def test_stored_model_parts(spark, small):
     parts = jobs.model_tables(spark, small).collect()
     scaler = {r.feature: (r["mean"], r["scale"]) for r in jobs.fit_scaler(spark, small).collect()}
