@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from urllib.parse import unquote
 
@@ -50,15 +51,29 @@ def scan_readings(
     return readings.where(cond).select(*cols).orderBy(F.col(device_col).asc_nulls_last(), F.col(time))
 
 
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a text file, read by itself; compressed files by their ending, as Spark reads them."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(conf).open(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return lines.readLine() or ""
+    finally:
+        lines.close()
+
+
 def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """The files under ``paths``, those with the same first line together."""
-    lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value",
-        F.monotonically_increasing_id().alias("place"),
-    )
-    first = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    groups = first.groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files")).orderBy("header").collect()
-    return [[unquote(f) for f in r["files"]] for r in groups] or [list(paths)]
+    """The files under ``paths``, those with the same first line together. Only first lines are read."""
+    files = sorted(spark.read.text(list(paths)).inputFiles())
+    with ThreadPoolExecutor(32) as pool:
+        headers = list(pool.map(lambda f: _first_line(spark, f), files))
+    groups: dict[str, list[str]] = {}
+    for header, file in zip(headers, files, strict=True):
+        groups.setdefault(header, []).append(unquote(file))
+    groups.pop("", None)  # empty files
+    return [groups[header] for header in sorted(groups)] or [list(paths)]
 
 
 def scan_csv_readings(

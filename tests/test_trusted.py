@@ -1,5 +1,6 @@
 """Raw rows that need care: wrong clocks, differing CSV headers, re-sent and conflicting readings."""
 
+import gzip
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -23,7 +24,10 @@ def test_one_wrong_clock_leaves_buckets_small(spark):
 def test_csv_files_with_other_headers(spark, tmp_path):
     (tmp_path / "a.csv").write_text("timestamp,compressor_id,filter_dp\n2026-03-02T00:00:00,A,1.5\n")
     (tmp_path / "b.csv").write_text("filter_dp,timestamp\n2.5,2026-03-02T00:01:00\n")
+    (tmp_path / "c d.csv.gz").write_bytes(gzip.compress(b"filter_dp,timestamp\n3.5,2026-03-02T00:02:00\n"))
+    (tmp_path / "empty.csv").write_text("")
     got = scan_csv_readings(spark, [str(tmp_path)], ["filter_dp"]).collect()
+    assert got.pop().filter_dp == 3.5
     assert [(r.compressor_id, r.filter_dp) for r in got] == [("A", 1.5), (None, 2.5)]
 
 
