@@ -189,8 +189,10 @@ def _update_filters(index: LineIndex, merged: DataFrame) -> DataFrame:
     room = index.filters.select("shard", "cells", (F.octet_length("cells") * 0.4).alias("room"))
     state = sizes.join(room, "shard", "left").withColumn("anew", F.col("cells").isNull() | (F.col("entries") > F.col("room")))
     lines = merged.join(state.select("shard", "anew"), "shard").where(F.when(F.col("anew"), shared).otherwise(shared != before))
-    changes = lines.groupBy("shard").agg(F.collect_list(F.when(shared, F.col("low"))).alias("new"), F.collect_list(F.when(~shared, F.col("low"))).alias("gone"))
-    given = state.join(changes, "shard", "left").select("shard", "entries", F.struct(F.when(~F.col("anew"), F.col("cells")).alias("cells"), "entries", "new", "gone").alias("work"))
+    some = lambda which, name: F.collect_list(F.when(which, F.col("low"))).alias(name)
+    changes = lines.groupBy("shard").agg(some(shared, "new"), some(~shared, "gone"))
+    work = F.struct(F.when(~F.col("anew"), F.col("cells")).alias("cells"), "entries", "new", "gone")
+    given = state.join(changes, "shard", "left").select("shard", "entries", work.alias("work"))
 
     def update(work: dict) -> tuple[bytes]:
         new, gone = (np.array(work[k] or [], np.int64) for k in ("new", "gone"))
@@ -245,7 +247,8 @@ def drop_shared_lines(index: LineIndex, docs: DataFrame, keep: list[str], text:
     # Likewise a text with a thousandth of all rows is spread over parts, each with its own copy of the text's shared lines.
     copies = lines.groupBy("same").agg(F.count("*").alias("n"))
     many = copies.where(F.col("n") * 1000 >= lines.count()).where("n > 1").select(F.col("same").alias("_same"), F.lit(64).alias("_parts"))
-    found = found.join(F.broadcast(many), "_same", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)))
+    each = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    found = found.join(F.broadcast(many), "_same", "left").withColumn("_part", each)
     kept = [F.col(f"`{c}`") for c in keep]
     given = docs.select(F.struct(*kept).alias("row"), F.col(f"`{text}`").alias("text"), _same(text).alias("_same"))
     part = F.pmod(F.monotonically_increasing_id(), F.coalesce("_parts", F.lit(1))).cast("int")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.functions.rows import with_row
-from driftwatch.llm.common import row_hash, unit_hash, unpack
+from driftwatch.llm.common import Scratch, row_hash, unit_hash, unpack
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -54,24 +54,31 @@ def _queue(
 ) -> DataFrame:
     """``rows`` (row, source, size, place) with queue, source_size, target, finish and copies."""
     queue = F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), F.col("source").cast("string")))
-    runs = max(1, -(-rows.count() // run))
-    rows = rows.withColumn("queue", queue).withColumn("part", F.floor(F.col("place") * runs))
-    sums = rows.groupBy("queue", "part").agg(F.sum("size").alias("words"))
+    # Everything but the mix itself is worked out on sizes alone.
+    sizes = Scratch(rows.sparkSession, "mixing").save(rows.select(queue.alias("queue"), "size", "place"), "sizes")
+    runs = max(1, -(-sizes.count() // run))
+    part = F.floor(F.col("place") * runs).alias("part")
+    sums = sizes.groupBy("queue", part).agg(F.sum("size").alias("words"))
     targets = source_targets(sums.groupBy("queue").agg(F.sum("words").alias("source_size")), weights, budget, repeats)
     before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sums.select("queue", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start"))
+    starts = sums.select("queue", "part", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("start")).join(targets, "queue")
     inside = Window.partitionBy("queue", "part").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
-    queued = rows.join(starts.join(targets, "queue"), ["queue", "part"]).withColumn(
-        "end", F.col("start") + F.sum("size").over(inside)
-    )
-    # A copy counts by the time of its middle word, so a source misses its target by about half a document.
-    pace = F.when(F.col("target") > 0, 1 / F.col("target"))
-    first = (F.col("end") - F.col("size") / 2) * pace
-    laps = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda lap: first + lap * F.col("source_size") * pace)
-    queued = queued.withColumn("finish", F.coalesce(F.col("end") * pace, F.lit(0.0))).withColumn("_laps", laps)
-    cut = _cut_time(queued, targets.agg(F.sum("target").alias("budget")), runs)
+
+    def timed(given: DataFrame) -> DataFrame:
+        """With ``finish``, and the times of every copy.
+
+        A copy counts by its middle word, so a source misses its target by about half a document.
+        """
+        queued = given.withColumn("part", part).join(starts, ["queue", "part"]).withColumn("end", F.col("start") + F.sum("size").over(inside))
+        pace = F.when(F.col("target") > 0, 1 / F.col("target"))
+        first = (F.col("end") - F.col("size") / 2) * pace
+        laps = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda lap: first + lap * F.col("source_size") * pace)
+        return queued.withColumn("finish", F.coalesce(F.col("end") * pace, F.lit(0.0))).withColumn("_laps", laps)
+
+    cut = _cut_time(timed(sizes), targets.agg(F.sum("target").alias("budget")), runs)
     taken = F.size(F.filter("_laps", lambda t: t < F.col("cut")))
-    return with_row(queued, cut).withColumn("copies", F.coalesce(taken, F.lit(1))).drop("_laps", "cut")
+    mixed = with_row(timed(rows.withColumn("queue", queue)), cut)
+    return mixed.withColumn("copies", F.coalesce(taken, F.lit(1))).drop("_laps", "cut")
 
 
 def _cut_time(queued: DataFrame, budget: DataFrame, runs: int) -> DataFrame:
