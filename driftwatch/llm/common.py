@@ -40,9 +40,9 @@ class Scratch:
 
 
 def map_batches(
-    df: DataFrame, function: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]], schema: str
+    df: DataFrame, function: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, list]]], schema: str, rows: int = 1 << 20
 ) -> DataFrame:
-    """Run ``function`` over Arrow batches given and returned as dicts of Python lists.
+    """Run ``function`` over Arrow batches given and returned as dicts of Python lists, of at most ``rows`` rows.
 
     Integers stay integers beside nulls, which pandas would turn into floats.
     """
@@ -50,7 +50,8 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for out in function(b.to_pydict() for b in batches):
+        parts = (b.slice(at, rows) for b in batches for at in range(0, b.num_rows, rows))
+        for out in function(p.to_pydict() for p in parts):
             yield pa.RecordBatch.from_pydict(out, schema=fields)
 
     return df.mapInArrow(run, schema)
@@ -70,7 +71,7 @@ def compute(df: DataFrame, keep: Sequence[str], column: str, function: Callable[
             got = [function(x) for x in b[column]]
             yield {c: b[c] for c in keep} | {n: [g[i] for g in got] for i, n in enumerate(names)}
 
-    return map_batches(df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, column])]), run, fields + results)
+    return map_batches(df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, column])]), run, fields + results, rows=500)
 
 
 def blocks(text: str | bytes, size: int) -> Iterator[tuple[int, int]]:
