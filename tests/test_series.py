@@ -129,3 +129,25 @@ def test_unkeyed_windows_count(spark):
     w = series.window_rows(s, {})
     n = df.count()
     assert w.count() == n - 9
+
+
+def test_one_device_is_spread_over_tasks(spark):
+    """Readings, windows, run counts and percentiles of a single device are shared out, however large the tables look."""
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    spec = SeriesSpec(features=("x",), length=3, chunk_rows=20, bucket_rows=20)
+    cfg = scoring.ScoringConfig(cutoff=T0 + timedelta(minutes=200), spec=spec)
+    rows = [(T0 + timedelta(minutes=i), "A", float(i % 7)) for i in range(400)]
+    readings = spark.createDataFrame(rows, "datetime timestamp_ntz, compressor_id string, x double")
+    tasks = lambda df: df.select(F.spark_partition_id().alias("task")).distinct().count()
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        s = scoring.ordered_batch(readings, cfg)
+        windows = series.add_sequence_index(scoring.baseline_error_windows(s), s)
+        scored = scoring.score_windows(windows, s, cfg)
+        assert min(tasks(s.rows), tasks(windows), tasks(scored)) > 3
+        assert sorted(r.sequence_index for r in scored.collect()) == list(range(398))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
