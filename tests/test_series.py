@@ -151,3 +151,16 @@ def test_one_device_is_spread_over_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_percentiles_leave_a_large_group_where_it_is(spark):
+    """The values of a group are never shuffled to one task by their group."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        values = spark.range(1000).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("e"))
+        found = exact_percentiles(values, "e", {"p": 0.5}, keys=["g"])
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {r.g: r.p for r in found.collect()} == {0: 499.0, 1: 500.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
