@@ -2,9 +2,10 @@
 
 Pages of a host that are next to each other by URL path tend to share a template.
 Their text lines are aligned by longest common subsequence, and lines that both
-have are the template's, not the page's. Markup decides the rest: menus, notices
-and the like go even if no neighbour has them, and what an article says stays even
-if another page quotes it.
+have are the template's, not the page's. Markup then corrects that: menus, notices
+and the like go even if no neighbour has them, and an article with lines of the page's
+own stays whole, even if another page quotes it. An article that a neighbour has word for word, such as
+a teaser on every page, is part of the template.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -218,14 +220,22 @@ def shared_lines(mine: list[str], theirs: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, str]], neighbours: list[list[tuple[str, str]]]) -> str:
-    """The page's own text: without lines it shares with a neighbour, unless an article says them, and without chrome."""
+    """The page's own text: without lines it shares with a neighbour and without chrome.
+
+    Articles stay whole if they have a line that no neighbour has. If none does, all of them stay, since the
+    neighbour may have copied them.
+    """
     own = _own(lines)
-    if any(kind == ARTICLE for kind, _ in own):
-        return " ".join(x for kind, x in own if kind == ARTICLE)
     shared = set()
     for other in neighbours:
         shared |= shared_lines([x for _, x in own], [x for _, x in other])
-    return " ".join(x for i, (_, x) in enumerate(own) if i not in shared)
+    stretches = groupby(range(len(own)), key=lambda i: own[i][0] == ARTICLE)
+    articles = [list(places) for marked, places in stretches if marked]
+    if articles:
+        kept = [i for a in [a for a in articles if not shared.issuperset(a)] or articles for i in a]
+    else:
+        kept = [i for i in range(len(own)) if i not in shared]
+    return " ".join(own[i][1] for i in kept)
 
 
 def extract_text(pages: DataFrame, keep: list[str], url: str = "url", html: str = "html") -> DataFrame:

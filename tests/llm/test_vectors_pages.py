@@ -96,6 +96,14 @@ def test_article_text_survives_left_out_tags_and_telling_names():
     assert text(f"<div>Own</div><div class='page-header'>Shop</div>{chrome}") == "Own"
 
 
+def test_articles_of_the_template_go():
+    """Neighbours tell a page's article from a teaser that every page has; a quote in the article stays."""
+    page = "<article><h1>{0}</h1><p>Quoted</p></article><p>More to read</p><article><p>Subscribe today</p></article>"
+    one, two = (pages.text_lines(page.format(x)) for x in ("One", "Two"))
+    assert pages.main_text(one, [two]) == "One Quoted"
+    assert pages.main_text(one, [one]) == pages.main_text(one, []) == "One Quoted Subscribe today"
+
+
 def test_deeply_nested_pages():
     """Unclosed and misplaced tags take time in proportion to their number."""
     n = 50_000
