@@ -42,6 +42,36 @@ def test_runs_continue_across_chunks(spark):
     assert [r.consecutive_count for r in out] == [1, 2, 0, 1, 2, 3, 4, 5, 0, 1]
 
 
+@pytest.mark.parametrize("k", [1, 3, 8])
+def test_whole_runs_across_chunks(spark, k):
+    """Runs may end, start or pass through chunks shorter than themselves."""
+    points = {d: np.random.default_rng(seed).random(90) < 0.8 for d, seed in (("A", 1), ("B", 2))}
+    rows = [(d, i, i, 2.0 if x else 0.0, 1.0, i // 4) for d, xs in points.items() for i, x in enumerate(xs)]
+    df = spark.createDataFrame(rows, "compressor_id string, window_number long, sequence_index long, "
+                                     f"reconstruction_error double, threshold double, {series.CHUNK} long")
+    out = detect.trigger_whole_run(detect.consecutive_count(detect.flag_points(df)), k).collect()
+    expected = set()
+    for d, xs in points.items():
+        ends = [-1, *np.flatnonzero(~xs), len(xs)]
+        expected |= {(d, i) for a, b in zip(ends, ends[1:], strict=False) if b - a > k for i in range(a + 1, b)}
+    assert len(out) == len(rows) and {(r.compressor_id, r.window_number) for r in out if r.triggered_anomaly} == expected
+
+
+def test_scoring_leaves_windows_where_they_are(spark):
+    """Windows are wide, so run counts and whole-run triggers must not shuffle them again."""
+    cfg = scoring.ScoringConfig(spec=SeriesSpec(features=("x",), chunk_rows=20))
+    rows = [(T0 + timedelta(minutes=i), d, float(i * 7 % 11)) for d in "ABC" for i in range(200)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        windows, s = scoring.indexed_baseline_windows(spark.createDataFrame(rows, "datetime timestamp_ntz, compressor_id string, x double"), cfg)
+        where = lambda df: {(r[0], r[1]): r[2] for r in df.select("compressor_id", "window_number", F.spark_partition_id()).collect()}
+        before = where(windows)
+        assert len(set(before.values())) > 1
+        assert where(detect.trigger_whole_run(scoring.score_windows(windows, s, cfg))) == before
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_percentiles_match_numpy(spark):
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 4, 10)], "e double")
     row = exact_percentiles(df, "e", {"p95": 0.95, "p50": 0.5}).first()
