@@ -54,3 +54,24 @@ def test_incremental_restart_reuses_state(spark, small, tmp_path):
     again = increments.run_incremental(readings, state, marks, 100, jobs.CFG).toPandas()
     assert_frames_match(again, first, ["sequence_index"], rtol=1e-12)
     assert_frames_match(first, _batch(spark, small), ["sequence_index"], rtol=1e-9)
+
+
+def test_increment_carries_each_devices_last_rows(spark, small, tmp_path):
+    """The carried rows are the last of all readings so far, numbered over the whole series, and tasks pick them before a shuffle."""
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from driftwatch.plans import increments
+
+    readings = spark.read.parquet(f"{small}/sensor_readings.parquet").where("compressor_id is not null and datetime is not null")
+    fitted = increments.stored_baseline(readings, str(tmp_path / "baseline"), jobs.CFG)
+    cut, length = F.col("datetime") <= F.lit(datetime(2026, 3, 5)).cast("timestamp_ntz"), jobs.CFG.spec.length
+    _, tail, runs = increments.score_increment(readings.where(cut), *increments.empty_state(spark, fitted), fitted)
+    tail.write.parquet(str(tmp_path / "tail"))
+    _, tail, _ = increments.score_increment(readings.where(~cut), spark.read.parquet(str(tmp_path / "tail")), runs, fitted)
+    assert "WindowGroupLimit" in tail._jdf.queryExecution().optimizedPlan().toString()
+
+    got = {(r.compressor_id, r._gord): r.datetime for r in tail.collect()}
+    times = {r.compressor_id: sorted(r.t) for r in readings.groupBy("compressor_id").agg(F.collect_list("datetime").alias("t")).collect()}
+    assert got == {(d, i): t[i] for d, t in times.items() for i in range(max(0, len(t) - length + 1), len(t))}
