@@ -75,3 +75,46 @@ def test_increment_carries_each_devices_last_rows(spark, small, tmp_path):
     got = {(r.compressor_id, r._gord): r.datetime for r in tail.collect()}
     times = {r.compressor_id: sorted(r.t) for r in readings.groupBy("compressor_id").agg(F.collect_list("datetime").alias("t")).collect()}
     assert got == {(d, i): t[i] for d, t in times.items() for i in range(max(0, len(t) - length + 1), len(t))}
+
+
+def test_each_increment_is_read_and_windowed_once(spark, small, tmp_path, monkeypatch):
+    """An increment's rows are taken out of the history once, its windows are kept for the steps that read them, and nothing stays behind."""
+    from datetime import datetime, timedelta
+
+    from driftwatch import session
+    from driftwatch.plans import increments
+
+    readings, seen = spark.read.parquet(f"{small}/sensor_readings.parquet"), []
+    score, before = increments.score_increment, (len(session._KEPT), len(session._STAGED))
+
+    def watched(rows, *state):
+        found = score(rows, *state)
+        seen.append((set(rows.inputFiles()), found[0]._jdf.queryExecution().optimizedPlan().toString()))
+        return found
+
+    monkeypatch.setattr(increments, "score_increment", watched)
+    marks = [datetime(2026, 3, 2) + timedelta(days=i) for i in range(3)]
+    assert increments.run_incremental(readings, str(tmp_path), marks, 10, jobs.CFG).count()
+    assert len(seen) == 2
+    for files, plan in seen:
+        assert files.isdisjoint(readings.inputFiles()) and "InMemoryRelation" in plan and "Relation [datetime" not in plan
+    assert (len(session._KEPT), len(session._STAGED)) == before
+
+
+def test_increments_of_odd_rows_equal_batch(spark, tmp_path):
+    """Rows without a device, without values or given twice, a device that pauses, and a day with too few rows."""
+    from datetime import datetime, timedelta
+
+    from driftwatch.plans import increments, scoring
+    from driftwatch.spec import SeriesSpec
+
+    first = datetime(2026, 3, 1, 12)
+    rows = [(first + timedelta(hours=i), "a", float(i % 7)) for i in range(96) if not 36 <= i < 60]
+    rows += [(t, "b", None if i % 3 else float("nan") if i % 2 else x) for i, (t, _, x) in enumerate(rows) if t.day != 2]
+    rows += rows[5:9] + [(t, None, 100.0) for t, _, _ in rows[:6]]
+    readings = spark.createDataFrame(rows, "datetime timestamp_ntz, compressor_id string, x double")
+    cfg = scoring.ScoringConfig(cutoff=datetime(2026, 3, 4), spec=SeriesSpec(features=("x",), length=3))
+    marks = [datetime(2026, 3, 2) + timedelta(days=i) for i in range(5)]
+    got = increments.run_incremental(readings, str(tmp_path), marks, 14, cfg).toPandas()
+    assert spark.read.parquet(f"{tmp_path}/marks").count() < len(marks) - 1
+    assert_frames_match(got, scoring.score_baseline(readings, cfg).toPandas(), ["sequence_index"], rtol=1e-9)
