export_csv: work out thresholds and run carries once for both files

Symptom: export_csv worked out every threshold, the fallback percentile and the run counts anew for the windows file and again for the device report, and its plans grew with each step.
Evidence: Its plans had 33 readings of the kept windows and 370 exchanges. Over 1,611,048 readings it was stopped when the driver reached 1,500 MB; without that limit, tasks took 182 CPU seconds and read 3,848 MB of kept windows (one run each).
Fix: The tables with a row per device or chunk of windows are written once and read for both files. The windows themselves are not stored again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1338 -> 1115 s, shuffle 2.81 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 39.72 -> 15.90 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4613 -> 4056 s, shuffle 16.56 -> 16.51 GB, spill 0.00 -> 0.00 GB, read 237.81 -> 95.30 GB, longest task 46 -> 40 s, peak JVM execution memory of a task 257 -> 257 MB; with hot keys, at 1 GB of input CPU 1441 -> 1204 s, shuffle 2.82 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 39.22 -> 15.70 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -37,9 +37,9 @@ def _scored_full(spark: SparkSession, folder: str, global_threshold: bool = Fals
     return materialize(scoring.score_baseline_full(_readings(spark, folder), CFG, global_threshold))
 
 
-def _whole_runs(spark: SparkSession, folder: str) -> DataFrame:
+def _whole_runs(spark: SparkSession, folder: str, reread: bool = False) -> DataFrame:
     """Scored windows under the whole-run trigger, which is worked out before they leave their chunks."""
-    return detect.trigger_whole_run(scoring.score_baseline_full(_readings(spark, folder), CFG), CFG.k)
+    return detect.trigger_whole_run(scoring.score_baseline_full(_readings(spark, folder), CFG, reread=reread), CFG.k, reread=reread)
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,7 +397,7 @@ def export_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    scored = _whole_runs(spark, folder).select(*scoring.scored_columns(CFG.spec))
+    scored = _whole_runs(spark, folder, reread=True).select(*scoring.scored_columns(CFG.spec))
     return sinks.export_csv(scored, run_folder(spark, "csv"), reports.device_report(scored))
 
 

@@ -15,6 +15,7 @@ from driftwatch.functions.times import ntz, ntz_micros
 from driftwatch.functions.rows import with_row
 from driftwatch.operators.series import CHUNK
 from driftwatch.operators.stats import exact_percentiles
+from driftwatch.session import materialize
 
 
 def threshold_per_device(
@@ -64,6 +65,7 @@ def consecutive_count(
     order: str = "window_number",
     chunk: str = CHUNK,
     initial: DataFrame | None = None,
+    reread: bool = False,
 ) -> DataFrame:
     """1-based position in the device's current run of points, else 0.
 
@@ -71,6 +73,7 @@ def consecutive_count(
     through the per-chunk carry of the last normal window, which is broadcast: it has
     one row for thousands of windows. ``initial`` (device,
     ``last_normal``) continues runs from an earlier increment of the same series.
+    With ``reread``, the carry is written once instead of being worked out for every reading of the result.
     """
     normal_pos = F.when(~F.col("is_anomaly_point"), F.col(order))
     w_local = Window.partitionBy(device, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -82,6 +85,8 @@ def consecutive_count(
             Window.partitionBy(device).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).drop("_chunk_normal")
+    if reread:
+        carry = materialize(carry)
     out = local.join(F.broadcast(carry), on=[device, chunk], how="inner")
     fallback = [F.lit(-1)]
     if initial is not None:
@@ -102,18 +107,22 @@ def run_start(order: str = "window_number") -> Column:
 
 
 def trigger_whole_run(
-    windows: DataFrame, k: int = 3, device: str = "compressor_id", order: str = "window_number", chunk: str = CHUNK
+    windows: DataFrame, k: int = 3, device: str = "compressor_id", order: str = "window_number", chunk: str = CHUNK,
+    reread: bool = False,
 ) -> DataFrame:
     """Every window of a run that reaches ``k`` is triggered, its first ones too.
 
     A window below ``k`` looks ahead for its run's ``k``-th window, in its chunk or in later ones, of
     which a small table has the first such window. Windows that are still dealt out by chunk stay there.
+    With ``reread``, that table is written once instead of being worked out for every reading of the result.
     """
     reached = F.when(F.col("consecutive_count") == F.lit(k), F.col(order))
     ahead = Window.partitionBy(device, chunk).orderBy(order).rowsBetween(0, max(k - 1, 0))
     later = Window.partitionBy(device).orderBy(chunk).rowsBetween(1, Window.unboundedFollowing)
-    firsts = windows.groupBy(device, chunk).agg(F.min(reached).alias("_first")).withColumn("_later", F.min("_first").over(later))
-    out = windows.withColumn("_next", F.min(reached).over(ahead)).join(F.broadcast(firsts.drop("_first")), on=[device, chunk])
+    firsts = windows.groupBy(device, chunk).agg(F.min(reached).alias("_first")).withColumn("_later", F.min("_first").over(later)).drop("_first")
+    if reread:
+        firsts = materialize(firsts)
+    out = windows.withColumn("_next", F.min(reached).over(ahead)).join(F.broadcast(firsts), on=[device, chunk])
     kth = F.col(order) + F.lit(k) - F.col("consecutive_count")
     whole = (F.col("consecutive_count") >= F.lit(k)) | (F.coalesce("_next", "_later") == kth)
     return out.withColumn("triggered_anomaly", F.col("is_anomaly_point") & F.coalesce(whole, F.lit(False))).drop("_next", "_later")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from driftwatch.functions.times import ntz
 from driftwatch.functions.rows import with_row
 from driftwatch.operators import detect, prepare, series
-from driftwatch.session import keep
+from driftwatch.session import keep, materialize
 from driftwatch.spec import SENSOR_FEATURES, SeriesSpec
 
 DEFAULT_CUTOFF = datetime(2026, 3, 5)
@@ -130,21 +130,30 @@ def score_windows(
     cfg: ScoringConfig = ScoringConfig(),
     thresholds: DataFrame | None = None,
     global_threshold: bool = False,
+    reread: bool = False,
 ) -> DataFrame:
-    """Thresholds, flags, run counts and the causal trigger over error windows."""
+    """Thresholds, flags, run counts and the causal trigger over error windows.
+
+    With ``reread``, for a result that is read more than once, the tables with a row per device or
+    chunk are written once. The windows themselves are not.
+    """
     dev = cfg.spec.device
     if "sequence_index" not in windows.columns:
         windows = series.add_sequence_index(windows, s)
     fallback = detect.batch_percentile(windows, cfg.batch_percentile)
+    if reread:
+        fallback = materialize(fallback)
     if global_threshold:
         empty = windows.select(dev).where(F.lit(False)).withColumn("threshold", F.lit(None).cast("double"))
         out = detect.attach_thresholds(windows, empty, fallback, dev)
     else:
         if thresholds is None:
             thresholds = device_thresholds(windows, cfg)
+        if reread:
+            thresholds = materialize(thresholds)
         out = detect.attach_thresholds(windows, thresholds, fallback, dev)
     out = detect.flag_points(out)
-    out = detect.consecutive_count(out, dev)
+    out = detect.consecutive_count(out, dev, reread=reread)
     return detect.trigger_causal(out, cfg.k)
 
 
@@ -205,10 +214,12 @@ def indexed_baseline_windows(readings: DataFrame, cfg: ScoringConfig = ScoringCo
     return keep(windows), s
 
 
-def score_baseline_full(readings: DataFrame, cfg: ScoringConfig = ScoringConfig(), global_threshold: bool = False) -> DataFrame:
+def score_baseline_full(
+    readings: DataFrame, cfg: ScoringConfig = ScoringConfig(), global_threshold: bool = False, reread: bool = False
+) -> DataFrame:
     """Scored windows keeping the chunk and window number columns."""
     windows, s = indexed_baseline_windows(readings, cfg)
-    return score_windows(windows, s, cfg, global_threshold=global_threshold)
+    return score_windows(windows, s, cfg, global_threshold=global_threshold, reread=reread)
 
 
 def score_baseline(readings: DataFrame, cfg: ScoringConfig = ScoringConfig(), global_threshold: bool = False) -> DataFrame:

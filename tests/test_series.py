@@ -194,3 +194,21 @@ def test_percentiles_leave_a_large_group_where_it_is(spark):
         assert {r.g: r.p for r in found.collect()} == {0: 499.0, 1: 500.0}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_scored_windows_that_are_read_twice_reuse_their_small_tables(spark):
+    """Thresholds and run carries are written once, so each reading goes through the windows once; the values stay as they are."""
+    start = datetime(2026, 3, 4)
+    rows = [(start + timedelta(hours=i), d, 9.0 if 30 <= i < 43 else float(i % 5)) for d in ("a", "b") for i in range(60)]
+    rows += [(t + timedelta(days=2), "late", None if x > 3 else x) for t, _, x in rows[:20]] + rows[7:12] + [(start, None, 1.0)]
+    cfg = scoring.ScoringConfig(cutoff=datetime(2026, 3, 5), spec=SeriesSpec(features=("x",), length=3, chunk_rows=8, bucket_rows=5))
+    for some in (rows, []):
+        readings = spark.createDataFrame(some, "datetime timestamp_ntz, compressor_id string, x double")
+        once, again = (
+            detect.trigger_whole_run(scoring.score_baseline_full(readings, cfg, reread=r), cfg.k, reread=r).select(*scoring.scored_columns(cfg.spec))
+            for r in (True, False)
+        )
+        assert once._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRelation") == 1
+        got, expected = (sorted(f.collect(), key=lambda w: w.sequence_index) for f in (once, again))
+        assert got == expected and bool(got) == bool(some)
+        assert not some or any(w.triggered_anomaly for w in got)
